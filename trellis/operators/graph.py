@@ -29,16 +29,21 @@ def canonical_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return edges.select(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"), *rest)
 
 
-def adjacency(edges: DataFrame, all_vertices: DataFrame | None = None) -> DataFrame:
+def adjacency(edges: DataFrame, all_vertices: DataFrame | None = None,
+              only_given: bool = False) -> DataFrame:
     """(id, neighbors, out_degree): sorted distinct out-neighbours of every vertex.
 
-    Vertices are the endpoints of `edges` plus `all_vertices` (id); a vertex without
-    out-edges gets an empty array and degree 0.
+    Vertices are the endpoints of `edges` plus `all_vertices` (id), or with
+    only_given just `all_vertices`; a vertex without out-edges gets an empty array
+    and degree 0.
     """
     distinct_edges = edges.select("src", "dst").filter(F.col("dst").isNotNull()).distinct()
     grouped = (distinct_edges.groupBy(F.col("src").alias("id"))
                .agg(F.sort_array(F.collect_list("dst")).alias("neighbors")))
-    ids = vertices(distinct_edges, extra=all_vertices)
+    if only_given and all_vertices is not None:
+        ids = all_vertices.select("id").distinct()
+    else:
+        ids = vertices(distinct_edges, extra=all_vertices)
     return (ids.join(grouped, "id", "left")
             .select("id", F.coalesce("neighbors", F.array().cast("array<bigint>")).alias("neighbors"))
             .withColumn("out_degree", F.size("neighbors").cast("bigint")))

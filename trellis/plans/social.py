@@ -111,7 +111,7 @@ def latest_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     ids = _member_ids(spark, folder).unionByName(_owners(spark, folder)).distinct()
-    return adjacency(_edges(spark, folder), ids)
+    return adjacency(_edges(spark, folder), ids, only_given=True)
 
 
 def symmetric_suggestions(spark: SparkSession, folder: str) -> DataFrame:
