@@ -1,8 +1,9 @@
-"""Durable per-round results for jobs that resume after a stop.
+"""Durable numbered results (rounds of an iteration, epochs of a stream).
 
-Round r is written to `<state>/round-<r>/<attempt>`; an attempt counts as finished
-once its Parquet commit marker `_SUCCESS` exists. Unfinished attempts are left in
-place and ignored, so nothing is ever deleted or overwritten.
+Result n is written to `<root>/<prefix><n>/<attempt>`; an attempt counts once its
+Parquet commit marker `_SUCCESS` exists, and the first committed attempt of each n
+is the one read. Unfinished attempts are left in place and ignored, so a rerun of
+n after a stop neither duplicates nor loses rows, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,29 +19,47 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def last_finished_round(spark: SparkSession, state: str) -> tuple[int, str] | None:
-    """(round, folder) of the highest finished round under `state`, or None."""
-    fs, jvm = _fs(spark, state)
-    root = jvm.org.apache.hadoop.fs.Path(state)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
+def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """{n: folder} of the committed attempt of every numbered result under `root`."""
+    fs, jvm = _fs(spark, root)
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    found: dict[int, str] = {}
+    if not fs.exists(base):
+        return found
+    for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("round-")):
-            continue
-        r = int(name[len("round-"):])
-        if best is not None and r <= best[0]:
+        if not (status.isDirectory() and name.startswith(prefix)):
             continue
-        for attempt in fs.listStatus(status.getPath()):
+        n = int(name[len(prefix):])
+        attempts = sorted(fs.listStatus(status.getPath()), key=lambda s: s.getModificationTime())
+        for attempt in attempts:
             marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
             if attempt.isDirectory() and fs.exists(marker):
-                best = (r, attempt.getPath().toString())
+                found[n] = attempt.getPath().toString()
                 break
-    return best
+    return found
 
 
-def write_round(df: DataFrame, state: str, r: int) -> str:
-    folder = f"{state.rstrip('/')}/round-{r:06d}/{uuid.uuid4().hex}"
+def write_attempt(df: DataFrame, root: str, prefix: str, n: int) -> str:
+    folder = f"{root.rstrip('/')}/{prefix}{n:012d}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     return folder
+
+
+def last_finished_round(spark: SparkSession, state: str) -> tuple[int, str] | None:
+    """(round, folder) of the highest finished round under `state`, or None."""
+    done = committed_attempts(spark, state, "round-")
+    if not done:
+        return None
+    r = max(done)
+    return r, done[r]
+
+
+def write_round(df: DataFrame, state: str, r: int) -> str:
+    return write_attempt(df, state, "round-", r)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
