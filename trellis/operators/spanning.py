@@ -61,6 +61,11 @@ def min_outgoing_edges(edges: DataFrame, labels: DataFrame | None = None) -> Dat
     return _lightest_leaving(labelled).select("component", "src", "dst", "weight")
 
 
+def _jump(pointers: DataFrame) -> DataFrame:
+    hop = pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next"))
+    return pointers.join(hop, "ptr").select("component", F.col("next").alias("ptr"))
+
+
 def _roots(picks: DataFrame) -> DataFrame:
     """(component, root) for the pointer forest component -> other of one round's picks."""
     pointers = picks.select("component", F.col("other").alias("ptr"))
@@ -71,10 +76,12 @@ def _roots(picks: DataFrame) -> DataFrame:
                       .otherwise(F.col("ptr")).alias("ptr")))
     current = rooted.persist(StorageLevel.MEMORY_AND_DISK)
     while True:
-        hop = current.select(F.col("component").alias("ptr"), F.col("ptr").alias("next"))
-        jumped = (current.join(hop, "ptr")
-                  .select("component", F.col("next").alias("ptr"),
-                          (F.col("next") != F.col("ptr")).alias("moved"))
+        # two doublings per action: stop once the second leaves every pointer in place
+        twice = _jump(current)
+        four = _jump(twice).withColumnRenamed("ptr", "ptr4").join(
+            twice.withColumnRenamed("ptr", "ptr2"), "component")
+        jumped = (four.select("component", F.col("ptr4").alias("ptr"),
+                              (F.col("ptr4") != F.col("ptr2")).alias("moved"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         moved = jumped.filter("moved").count()
         current.unpersist()
@@ -89,12 +96,9 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     labelled = edges.select(F.col("src").alias("ca"), F.col("dst").alias("cb"), "weight", "src", "dst")
     state = RoundState(labelled, interval=1)
     chosen: list[DataFrame] = []
-    while True:
+    while not state.df.isEmpty():
         picks = _lightest_leaving(state.df).persist(StorageLevel.MEMORY_AND_DISK)
-        if picks.count() == 0:
-            picks.unpersist()
-            break
-        chosen.append(materialize(picks.select("src", "dst", "weight")))
+        chosen.append(picks)
         roots = _roots(picks)
         ra = roots.select(F.col("component").alias("ca"), F.col("root").alias("ra"))
         rb = roots.select(F.col("component").alias("cb"), F.col("root").alias("rb"))
@@ -104,13 +108,15 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
                       .filter(F.col("ca") != F.col("cb")))
         state.advance(relabelled)
         state.settle()
-        picks.unpersist()
     if not chosen:
         return edges.sparkSession.createDataFrame([], "src bigint, dst bigint, weight bigint")
-    forest = chosen[0]
+    forest = chosen[0].select("src", "dst", "weight")
     for part in chosen[1:]:
-        forest = forest.unionByName(part)
-    return materialize(forest.distinct())
+        forest = forest.unionByName(part.select("src", "dst", "weight"))
+    forest = materialize(forest.distinct())
+    for part in chosen:
+        part.unpersist()
+    return forest
 
 
 def classify_edges(edges: DataFrame, forest: DataFrame) -> DataFrame:
