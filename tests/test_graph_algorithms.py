@@ -171,3 +171,39 @@ def test_ring_golden_and_leaders(spark):
     assert leaders == {1: 5, 2: 5, 3: 5, 4: 5, 5: 5, -9: -9, -4: -4, -6: -4}
     spread = {(r["src"], r["dst"]) for r in ring_edges(slots, max_window_rows=0).collect()}
     assert spread == edges
+
+
+def test_resumed_pagerank_equals_uninterrupted(spark, tmp_path):
+    from trellis.plans.web import resumable_pagerank_job
+    folder = tmp_path / "data"
+    rows = [(i, i, (i * 7) % 13, None, None) for i in range(40)] + [(99, 5, 5, None, None)]
+    spark.createDataFrame(rows, "link_id bigint, src_page bigint, dst_page bigint, crawled_at timestamp, anchor string") \
+        .coalesce(1).write.parquet(str(folder / "page_links.parquet"))
+    state = str(tmp_path / "state")
+    # a run stopped after three finished rounds, then restarted for all six
+    resumable_pagerank_job(spark, str(folder), rounds=3, state=state, output=str(tmp_path / "a")).collect()
+    resumed = {r["page"]: r["rank"] for r in resumable_pagerank_job(
+        spark, str(folder), rounds=6, state=state, output=str(tmp_path / "b")).collect()}
+    whole = {r["page"]: r["rank"] for r in resumable_pagerank_job(
+        spark, str(folder), rounds=6, state=str(tmp_path / "fresh"), output=str(tmp_path / "c")).collect()}
+    assert resumed.keys() == whole.keys()
+    assert all(abs(resumed[k] - whole[k]) < 1e-15 for k in whole)
+    assert abs(sum(whole.values()) - 1.0) < 1e-9
+
+
+def test_converged_pagerank_is_a_fixed_point(spark):
+    import numpy as np
+    edges = [(0, 1), (1, 2), (2, 0), (2, 3), (4, 4), (3, 5)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["id"]: r["rank"] for r in pagerank(df, iterations=200, tolerance=1e-10).collect()}
+    n = 6
+    out = np.zeros(n)
+    for s, _ in edges:
+        out[s] += 1
+    rank = np.full(n, 1 / n)
+    for _ in range(500):
+        nxt = np.full(n, 0.15 / n) + 0.85 * rank[out == 0].sum() / n
+        for s, t in edges:
+            nxt[t] += 0.85 * rank[s] / out[s]
+        rank = nxt
+    assert all(abs(got[i] - rank[i]) < 1e-9 for i in range(n))
