@@ -23,22 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import RoundState
+from trellis.operators.iterate import RoundState, broadcast_if
 
 
 def _largest_above(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.max("b").alias("m"), F.count("*").alias("c"))
 
 
-def _large_star(edges: DataFrame, top: DataFrame) -> DataFrame:
-    tops = top.select(F.col("a").alias("b"), F.col("m").alias("mb"))
+def _large_star(edges: DataFrame, top: DataFrame, n: int) -> DataFrame:
+    tops = broadcast_if(top.select(F.col("a").alias("b"), F.col("m").alias("mb")), n)
     return (edges.join(tops, "b", "left")
             .select("a", F.coalesce("mb", "b").alias("b")).distinct())
 
 
-def _small_star(edges: DataFrame, top: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, top: DataFrame, n: int) -> DataFrame:
     tops = top.select("a", F.col("m").alias("ma"))
-    moved = (edges.join(tops, "a")
+    moved = (edges.join(broadcast_if(tops, n), "a")
              .filter(F.col("b") != F.col("ma"))
              .select(F.col("b").alias("a"), F.col("ma").alias("b")))
     return moved.unionByName(tops.select("a", F.col("ma").alias("b"))).distinct()
@@ -61,16 +61,18 @@ def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None,
     ids = endpoint_vertices(edges.select("src", "dst"), extra=all_vertices)
     pairs = (edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
              .filter(F.col("a") < F.col("b")).distinct())
+    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
+    n = ids.count()
     state = RoundState(pairs, interval=checkpoint_interval)
     top = _largest_above(state.df).persist(StorageLevel.MEMORY_AND_DISK)
     while not _is_star_forest(top):
-        contracted = _large_star(state.df, top)
-        state.advance(_small_star(contracted, _largest_above(contracted)))
+        contracted = _large_star(state.df, top, n)
+        state.advance(_small_star(contracted, _largest_above(contracted), n))
         state.settle()
         top.unpersist()
         top = _largest_above(state.df).persist(StorageLevel.MEMORY_AND_DISK)
     leaders = top.select(F.col("a").alias("id"), F.col("m").alias("leader"))
-    result = (ids.join(leaders, "id", "left")
+    result = (ids.join(broadcast_if(leaders, n), "id", "left")
               .select("id", F.coalesce("leader", "id").alias("leader"))
               .withColumn("is_leader", F.col("id") == F.col("leader")))
     return result

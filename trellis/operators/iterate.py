@@ -14,6 +14,17 @@ from pyspark.sql import DataFrame
 from trellis.session import checkpoint_root
 
 
+# Per-vertex tables with at most this many rows (counted, never estimated) are
+# broadcast to the edge partitions instead of being joined by shuffle.
+BROADCAST_VERTEX_ROWS = 2_000_000
+
+
+def broadcast_if(df: DataFrame, rows: int) -> DataFrame:
+    """`df` marked for broadcast when its counted size `rows` is within the bound."""
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if rows <= BROADCAST_VERTEX_ROWS else df
+
+
 class RoundState:
     """Holds the current state of an iterative computation."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import RoundState, materialize
+from trellis.operators.iterate import RoundState, broadcast_if, materialize
 
 
 def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -61,30 +61,30 @@ def min_outgoing_edges(edges: DataFrame, labels: DataFrame | None = None) -> Dat
     return _lightest_leaving(labelled).select("component", "src", "dst", "weight")
 
 
-def _jump(pointers: DataFrame) -> DataFrame:
-    hop = pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next"))
+def _jump(pointers: DataFrame, n: int) -> DataFrame:
+    hop = broadcast_if(pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next")), n)
     return pointers.join(hop, "ptr").select("component", F.col("next").alias("ptr"))
 
 
-def _roots(picks: DataFrame) -> DataFrame:
+def _roots(picks: DataFrame, n: int) -> DataFrame:
     """(component, root) for the pointer forest component -> other of one round's picks."""
     pointers = picks.select("component", F.col("other").alias("ptr"))
     back = pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("back"))
-    rooted = (pointers.join(back, "ptr", "left")
+    rooted = (pointers.join(broadcast_if(back, n), "ptr", "left")
               .select("component", F.when((F.col("back") == F.col("component")) &
                                           (F.col("component") > F.col("ptr")), F.col("component"))
                       .otherwise(F.col("ptr")).alias("ptr")))
-    current = rooted.persist(StorageLevel.MEMORY_AND_DISK)
+    # each step is checkpointed, so the next plan starts from a plain scan instead of
+    # nesting every earlier step's cached plan
+    current = materialize(rooted)
     while True:
-        # two doublings per action: stop once the second leaves every pointer in place
-        twice = _jump(current)
-        four = _jump(twice).withColumnRenamed("ptr", "ptr4").join(
-            twice.withColumnRenamed("ptr", "ptr2"), "component")
-        jumped = (four.select("component", F.col("ptr4").alias("ptr"),
-                              (F.col("ptr4") != F.col("ptr2")).alias("moved"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        # three doublings per action: stop once the third leaves every pointer in place
+        four = _jump(_jump(current, n), n)
+        eight = _jump(four, n).withColumnRenamed("ptr", "ptr8").join(
+            four.withColumnRenamed("ptr", "ptr4"), "component")
+        jumped = materialize(eight.select("component", F.col("ptr8").alias("ptr"),
+                                          (F.col("ptr8") != F.col("ptr4")).alias("moved")))
         moved = jumped.filter("moved").count()
-        current.unpersist()
         current = jumped.drop("moved")
         if moved == 0:
             break
@@ -94,15 +94,16 @@ def _roots(picks: DataFrame) -> DataFrame:
 def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     """(src, dst, weight) of the minimum spanning forest of canonical edges."""
     labelled = edges.select(F.col("src").alias("ca"), F.col("dst").alias("cb"), "weight", "src", "dst")
+    n = endpoint_vertices(edges.select("src", "dst")).count()
     state = RoundState(labelled, interval=1)
     chosen: list[DataFrame] = []
     while not state.df.isEmpty():
         picks = _lightest_leaving(state.df).persist(StorageLevel.MEMORY_AND_DISK)
         chosen.append(picks)
-        roots = _roots(picks)
+        roots = _roots(picks, n)
         ra = roots.select(F.col("component").alias("ca"), F.col("root").alias("ra"))
         rb = roots.select(F.col("component").alias("cb"), F.col("root").alias("rb"))
-        relabelled = (state.df.join(ra, "ca", "left").join(rb, "cb", "left")
+        relabelled = (state.df.join(broadcast_if(ra, n), "ca", "left").join(broadcast_if(rb, n), "cb", "left")
                       .select(F.coalesce("ra", "ca").alias("ca"), F.coalesce("rb", "cb").alias("cb"),
                               "weight", "src", "dst")
                       .filter(F.col("ca") != F.col("cb")))
