@@ -1,6 +1,6 @@
 """Text layouts of results, one line per row.
 
-These are the line formats of the original scripts:
+These are the established text layouts that downstream readers of the results expect:
   rank      ('<id>', <rank>)            rank with 12 digits after the point
   distance  <id>: <dist>                'inf' for an unreachable vertex
   tree      [<id>, [], [<a>, <b>]]      forest neighbours; the middle list is always empty

@@ -1,4 +1,4 @@
--- Four rounds of the original job's PageRank over the matrix rows.
+-- Four rounds of inflow PageRank over the matrix rows.
 WITH links AS (SELECT row_no AS src, (i - 1)::BIGINT AS dst
                FROM (SELECT row_no, UNNEST(STRING_SPLIT(cells, ',')) AS c,
                             GENERATE_SUBSCRIPTS(STRING_SPLIT(cells, ','), 1) AS i FROM link_matrix) WHERE c = '1'),

@@ -1,4 +1,4 @@
--- Four rounds of the original job's PageRank (damping 0.85) over distinct page
+-- Four rounds of inflow PageRank (damping 0.85) over distinct page
 -- links: only pages that receive something keep a rank; n stays fixed.
 WITH links AS (SELECT DISTINCT src_page AS src, dst_page AS dst FROM page_links),
 pages AS (SELECT src AS id FROM links UNION SELECT dst FROM links),

@@ -172,7 +172,7 @@ def matrix_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matrix_pagerank_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rank lines of four rounds of the original job's PageRank over the text matrix."""
+    """Rank lines of four rounds of inflow PageRank over the text matrix."""
     output = output or scratch_path(spark, "matrix-rank-lines")
     write_lines(vertex_value_lines(_matrix_ranks(spark, folder), "rank"), output)
     return read_back_lines(spark, output)

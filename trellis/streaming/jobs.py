@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trellis.operators.friends import friend_edges
-from trellis.operators.votes import resolve_votes
 from trellis.session import scratch_path
 from trellis.sources.edge_list import edge_line_rejects, parse_edge_lines
+from trellis.streaming import vote_state
+from trellis.streaming.vote_state import vote_state_updater
 from trellis.streaming.source import read_epochs, run_available, table_stream, write_epoch
 
-LOG_SCHEMA = "item_id bigint, ballot bigint, voter bigint, value bigint"
 DECISION_SCHEMA = ("item_id bigint, status string, decided_ballot bigint, decided_value bigint, "
                    "latest_value bigint, epoch bigint")
 
@@ -30,20 +31,24 @@ def resolve_vote_stream(spark: SparkSession, source: str, output: str, n_voters:
                         default: int | None = 0, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-item decisions current while acknowledgements stream in from `source`.
 
-    Each micro-batch appends its distinct acknowledgements to `<output>/log`, then
-    re-resolves only the items it touched and upserts their rows into
-    `<output>/decisions`; the current table is the latest row of every item.
+    Rows are grouped by item into streaming state (`vote_state`), so a micro-batch
+    costs the rows it carries plus the state of the items it touches, never a re-read
+    of earlier rows. Each batch emits the new decision of every touched item and
+    upserts those rows into `<output>/decisions` (one delta per epoch; the latest
+    epoch of an item wins on read). The stream checkpoint at `<output>/_progress`
+    holds both the read position and the item states, so a restart resumes without
+    loss or double counting.
     """
+    acks = table_stream(spark, source, max_files_per_trigger).select("item_id", "ballot", "voter", "value")
+    decided = acks.groupBy("item_id").applyInPandasWithState(
+        vote_state_updater(n_voters, default), outputStructType=vote_state.DECISION_SCHEMA,
+        stateStructType=vote_state.STATE_SCHEMA, outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout)
+
     def batch(rows: DataFrame, epoch: int) -> None:
-        fresh = rows.select("item_id", "ballot", "voter", "value").distinct()
-        write_epoch(fresh, f"{output}/log", epoch)
-        log = read_epochs(spark, f"{output}/log", LOG_SCHEMA)
-        touched = fresh.select("item_id").distinct()
-        decided = (resolve_votes(log.join(touched, "item_id", "left_semi"), n_voters, default)
-                   .withColumn("epoch", F.lit(epoch).cast("bigint")))
-        write_epoch(decided, f"{output}/decisions", epoch)
+        write_epoch(rows.withColumn("epoch", F.lit(epoch).cast("bigint")), f"{output}/decisions", epoch)
 
-    run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
+    run_available(decided, batch, f"{output}/_progress", output_mode="update")
     return current_decisions(spark, output)
 
 

@@ -46,12 +46,14 @@ def read_epochs(spark: SparkSession, root: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*paths)
 
 
-def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> None:
     """Process everything available now, in micro-batches, then stop.
 
     Progress is kept at `checkpoint`, so a later call resumes after the last
     committed batch.
     """
-    query = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(batch).outputMode(output_mode)
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

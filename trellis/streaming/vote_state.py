@@ -1,0 +1,93 @@
+"""Per-item state for reconciling acknowledgements as they stream in.
+
+The stream is grouped by item and each group's new rows are folded into a small
+state with `applyInPandasWithState`, so a micro-batch touches only the state of the
+items it carries and never re-reads earlier rows. The state of an item holds
+
+  pending   distinct (ballot, value, voter) acknowledgements that can still change
+            the decision: those whose value has not yet been chosen in that ballot
+            or an earlier one;
+  chosen    for every value that reached quorum, the least ballot in which it did;
+  latest    the greatest ballot with a non-null value and the least value in it.
+
+Acknowledgements of a (ballot, value) that reached quorum are dropped from pending,
+so an item's state grows with its distinct undecided (ballot, value, voter)
+triples, not with its rows; re-delivered rows change nothing. The rules are those of
+`trellis.operators.votes.resolve_votes`, so once every row has arrived the emitted
+rows equal the batch result.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+from trellis.operators.votes import quorum_size
+
+# The group function runs in Python workers; shipping this module's code with it
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = ("pending_ballots array<bigint>, pending_values array<bigint>, pending_voters array<bigint>, "
+                "chosen_values array<bigint>, chosen_ballots array<bigint>, "
+                "latest_ballot bigint, latest_value bigint")
+DECISION_SCHEMA = "item_id bigint, status string, decided_ballot bigint, decided_value bigint, latest_value bigint"
+
+_TRIPLE = ["ballot", "value", "voter"]
+
+
+def _ints(values) -> list[int]:
+    return [int(v) for v in values]
+
+
+def vote_state_updater(n_voters: int, default: int | None) -> Callable:
+    """The group function for `applyInPandasWithState` over (item_id, ballot, voter, value) rows."""
+    q = quorum_size(n_voters)
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True)
+        new = new.loc[new["value"].notna(), _TRIPLE].astype("int64")
+        if state.exists:
+            p_ballots, p_values, p_voters, c_values, c_ballots, latest_ballot, latest_value = state.get
+        else:
+            p_ballots, p_values, p_voters, c_values, c_ballots = [], [], [], [], []
+            latest_ballot = latest_value = None
+        chosen = dict(zip(_ints(c_values), _ints(c_ballots)))
+
+        if len(new):
+            top = int(new["ballot"].max())
+            top_value = int(new.loc[new["ballot"] == top, "value"].min())
+            if latest_ballot is None or top > latest_ballot:
+                latest_ballot, latest_value = top, top_value
+            elif top == latest_ballot:
+                latest_value = min(latest_value, top_value)
+
+        known = pd.DataFrame({"ballot": _ints(p_ballots), "value": _ints(p_values),
+                              "voter": _ints(p_voters)}, dtype="int64")
+        triples = pd.concat([known, new], ignore_index=True).drop_duplicates()
+        support = triples.groupby(["ballot", "value"])["voter"].nunique()
+        for ballot, value in support[support >= q].index:
+            ballot, value = int(ballot), int(value)
+            if value not in chosen or ballot < chosen[value]:
+                chosen[value] = ballot
+        if chosen:
+            least = triples["value"].map(chosen)
+            triples = triples[~(least.notna() & (triples["ballot"] >= least))]
+
+        state.update((_ints(triples["ballot"]), _ints(triples["value"]), _ints(triples["voter"]),
+                      list(chosen), [chosen[v] for v in chosen], latest_ballot, latest_value))
+
+        status = "undecided" if not chosen else "decided" if len(chosen) == 1 else "conflict"
+        first = min(((b, v) for v, b in chosen.items()), default=(None, None))
+        yield pd.DataFrame({
+            "item_id": pd.array([int(key[0])], dtype="Int64"),
+            "status": [status],
+            "decided_ballot": pd.array([first[0]], dtype="Int64"),
+            "decided_value": pd.array([first[1]], dtype="Int64"),
+            "latest_value": pd.array([latest_value if latest_ballot is not None else default], dtype="Int64"),
+        })
+
+    return update
