@@ -11,8 +11,9 @@ MODULES = (social, web, networks, rings, votes)
 
 def query(name):
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        found = getattr(module, name, None)
+        if found is not None and found.__module__ == module.__name__:
+            return found
     raise KeyError(name)
 
 
