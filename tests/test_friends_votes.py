@@ -1,5 +1,8 @@
 """Friend suggestion and vote reconciliation on small hand-made tables."""
 
+from collections import Counter
+from itertools import permutations
+
 from pyspark.sql import functions as F
 
 from trellis.operators import friends as fr
@@ -30,6 +33,10 @@ def test_salted_pairs_equal_plain_pairs(spark):
     plain = {tuple(r) for r in fr.mutual_friend_counts(edges, block_size=10_000).collect()}
     salted = {tuple(r) for r in fr.mutual_friend_counts(edges, block_size=7).collect()}
     assert plain == salted and len(plain) > 199 * 198
+    brute = Counter()
+    for owner, friends in rows:
+        brute.update(permutations(set(friends) - {owner}, 2))
+    assert salted == {(x, y, c) for (x, y), c in brute.items()}
 
 
 def test_dirty_adjacency_lines(spark):

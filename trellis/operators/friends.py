@@ -8,7 +8,7 @@ Counting pairs costs the sum of squared list lengths, and one owner may hold a v
 long list, so pair generation is salted: an owner's list is split into
 ceil(degree / block_size) hash blocks and the self-join runs on (owner, block of x,
 block of y). Each join key then holds at most about block_size² pairs, and every
-(owner, x, y) pair is produced exactly once. Counting is a partial-then-final
+unordered (owner, {x, y}) pair is produced exactly once. Counting is a partial-then-final
 aggregate, so hot pairs are combined map-side before the shuffle.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 512
+PAIRS_PER_TASK = 20_000_000
 
 
 def friend_edges(lists: DataFrame, owner: str = "member_id", friends: str = "friend_ids") -> DataFrame:
@@ -36,24 +37,51 @@ def _owner_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.count("*").alias("deg"))
 
 
+def _pair_partitions(sized: DataFrame, weight: str = "deg") -> int:
+    """Partitions for the pair join, from its measured output size.
+
+    Every edge of an owner with `deg` edges pairs with `deg` others, so summing
+    `weight` over the edges gives the number of pairs the join emits (one scalar
+    aggregate). The join's input is far smaller than its output, so left to itself
+    adaptive execution would merge the input into a few partitions and produce all
+    pairs in a few tasks; fixing the count keeps about PAIRS_PER_TASK pairs per task.
+    """
+    spark = sized.sparkSession
+    total = sized.agg(F.sum(weight)).first()[0] or 0
+    floor = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(floor, -(-int(total) // PAIRS_PER_TASK))
+
+
 def mutual_friend_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK,
                          owner_cap: int | None = None) -> DataFrame:
     """(id, candidate, mutual) for every ordered pair with at least one common owner.
 
     `edges` must be distinct (src, dst) with src != dst. With `owner_cap`, owners
     with more than that many edges contribute no pairs.
+
+    mutual is symmetric, so each owner's unordered pairs are counted once, keyed by
+    (smaller id, larger id), and both orientations are emitted after the count: the
+    join emits half the pairs and the aggregation shuffles half the rows. Block
+    (bx, by) pairs with bx <= by are joined; within one block a pair is kept in
+    increasing order, across blocks it is met only once.
     """
     sized = edges.join(_owner_degrees(edges), "src")
     if owner_cap is not None:
         sized = sized.filter(F.col("deg") <= owner_cap)
     blocks = F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(block_size))).cast("int")
     block_of = F.pmod(F.xxhash64("dst"), blocks).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = sized.select("src", F.col("dst").alias("id"), block_of.alias("bx"), every_block.alias("by"))
-    right = sized.select("src", F.col("dst").alias("candidate"), block_of.alias("by"),
-                         every_block.alias("bx"))
-    pairs = left.join(right, ["src", "bx", "by"]).filter(F.col("id") != F.col("candidate"))
-    return pairs.groupBy("id", "candidate").agg(F.count("*").alias("mutual"))
+    later_blocks = F.explode(F.sequence(block_of, blocks - 1))
+    earlier_blocks = F.explode(F.sequence(F.lit(0), block_of))
+    left = (sized.select("src", F.col("dst").alias("x"), block_of.alias("bx"), later_blocks.alias("by"))
+            .repartition(_pair_partitions(sized), "src", "bx", "by"))
+    right = sized.select("src", F.col("dst").alias("y"), block_of.alias("by"), earlier_blocks.alias("bx"))
+    pairs = (left.join(right, ["src", "bx", "by"])
+             .filter((F.col("bx") < F.col("by")) | (F.col("x") < F.col("y")))
+             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    once = pairs.groupBy("a", "b").agg(F.count("*").alias("mutual"))
+    both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("candidate")),
+                             F.struct(F.col("b").alias("id"), F.col("a").alias("candidate"))))
+    return once.select(both.alias("p"), "mutual").select("p.id", "p.candidate", "mutual")
 
 
 def friend_candidates(edges: DataFrame, counts: DataFrame | None = None,
@@ -124,7 +152,9 @@ def sampled_mutual_friend_counts(edges: DataFrame, sample_size: int = 100, seed:
     blocks = F.greatest(F.lit(1), F.ceil(F.col("deg") * F.col("p") / F.lit(block_size))).cast("int")
     block_of = F.pmod(F.xxhash64("dst"), blocks).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = kept.select("src", "p", F.col("dst").alias("id"), block_of.alias("bx"), every_block.alias("by"))
+    left = (kept.select("src", "p", F.col("dst").alias("id"), block_of.alias("bx"), every_block.alias("by"))
+            .repartition(_pair_partitions(kept.withColumn("kept_deg", F.col("deg") * F.col("p")), "kept_deg"),
+                         "src", "bx", "by"))
     right = kept.select("src", F.col("dst").alias("candidate"), block_of.alias("by"),
                         every_block.alias("bx"))
     pairs = left.join(right, ["src", "bx", "by"]).filter(F.col("id") != F.col("candidate"))

@@ -66,10 +66,10 @@ def sequence_numbers(df: DataFrame, order: list[str], name: str = "seq") -> Data
     The rows are range-partitioned and sorted by `order` (a distributed sort, so no
     group of equal leading keys has to fit in one task), numbered within each
     partition by monotonically_increasing_id and shifted by the row counts of the
-    partitions before. The sorted rows are checkpointed first so that the counts and
-    the numbering see the same partition layout (the range bounds are fixed when the
-    sort is planned, so recomputing a lost cached block reproduces it). `order` must
-    be a total order.
+    partitions before. The sorted rows are persisted so that the counts and the
+    numbering read the same partition layout; recomputing a lost cached block
+    reproduces it, because the range bounds belong to the planned exchange and the
+    sort within a partition follows `order`, which must be a total order.
     """
     sorted_rows = (df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
                    .persist(StorageLevel.MEMORY_AND_DISK))
