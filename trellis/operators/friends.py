@@ -120,8 +120,8 @@ def suggestion_lists(suggestions: DataFrame, edges: DataFrame, owners: DataFrame
              .agg(F.sort_array(F.collect_list(F.struct("rank", "candidate"))).alias("suggestions")))
     empty = F.array().cast("array<struct<rank:bigint,candidate:bigint>>")
     lonely = (owners.select("id").distinct()
-              .join(edges.select(F.col("src").alias("id")), "id", "left_anti")
-              .join(suggestions.select("id"), "id", "left_anti")
+              .join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
+              .join(suggestions.select("id").distinct(), "id", "left_anti")
               .select("id", empty.alias("suggestions")))
     return lists.unionByName(lonely)
 

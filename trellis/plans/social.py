@@ -69,7 +69,7 @@ def friendless_members(spark: SparkSession, folder: str) -> DataFrame:
     owners = _owners(spark, folder).withColumn("has_list", F.lit(True))
     listed_by = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("listed_by"))
     ids = _member_ids(spark, folder).unionByName(owners.select("id")).distinct()
-    return (ids.join(edges.select(F.col("src").alias("id")), "id", "left_anti")
+    return (ids.join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
             .join(owners, "id", "left").join(listed_by, "id", "left")
             .select("id", F.coalesce("has_list", F.lit(False)).alias("has_list"),
                     F.coalesce("listed_by", F.lit(0)).alias("listed_by")))

@@ -45,7 +45,8 @@ def page_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
     links = _links(spark, folder)
-    sources = links.select(F.col("src_page").alias("page"))
+    # a page links out many times; dropping repeats map-side shrinks the anti-join's shuffle
+    sources = links.select(F.col("src_page").alias("page")).distinct()
     return (links.groupBy(F.col("dst_page").alias("page")).agg(F.count("*").alias("in_links"))
             .join(sources, "page", "left_anti"))
 
