@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 512
 PAIRS_PER_TASK = 20_000_000
+# Beyond this many partitions the scheduler's per-task overhead outweighs smaller tasks;
+# the block split still bounds the pairs of any one join key.
+MAX_PAIR_PARTITIONS = 100_000
 
 
 def friend_edges(lists: DataFrame, owner: str = "member_id", friends: str = "friend_ids") -> DataFrame:
@@ -49,7 +52,7 @@ def _pair_partitions(sized: DataFrame, weight: str = "deg") -> int:
     spark = sized.sparkSession
     total = sized.agg(F.sum(weight)).first()[0] or 0
     floor = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(floor, -(-int(total) // PAIRS_PER_TASK))
+    return max(floor, min(MAX_PAIR_PARTITIONS, -(-int(total) // PAIRS_PER_TASK)))
 
 
 def mutual_friend_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK,
