@@ -10,6 +10,7 @@ from trellis.operators.votes import resolve_votes
 from trellis.sinks.text import read_back_lines, write_lines
 from trellis.sources.edge_list import edge_line_rejects, parse_edge_lines
 from trellis.sources.lines import number_lines
+from trellis.streaming import source as stream_source
 from trellis.streaming.jobs import (
     friend_edge_stream, ingest_edge_line_stream, link_count_stream, resolve_vote_stream)
 
@@ -93,6 +94,32 @@ def test_link_and_friend_streams(spark):
     assert got == {(1, 2): t - dt.timedelta(days=1), (1, 3): t}
 
 
+def test_streams_fold_deltas_into_snapshots(spark, monkeypatch):
+    # compact after every second batch, so five one-file batches leave two snapshots
+    monkeypatch.setattr(stream_source, "COMPACT_EVERY", 2)
+    t = dt.datetime(2026, 3, 1)
+    links = spark.createDataFrame(
+        [(i, i % 7, i % 4, t + dt.timedelta(minutes=i)) for i in range(60)] * 2,
+        "link_id bigint, src_page bigint, dst_page bigint, crawled_at timestamp")
+    source, files, publish = feed(spark, links, 5)
+    out = tempfile.mkdtemp(prefix="trellis-stream-out-") + "/links"
+    publish(files[:3])
+    link_count_stream(spark, source, out, 1).collect()
+    publish(files[3:])
+    got = link_count_stream(spark, source, out, 1)
+    expected = links.groupBy(F.col("dst_page").alias("page")).agg(
+        F.count("*").alias("in_links"), F.countDistinct("src_page").alias("in_pages"),
+        F.max("crawled_at").alias("last_crawled"))
+    assert rows_of(got) == rows_of(expected)
+    assert len(stream_source.committed_attempts(spark, f"{out}/pairs", stream_source.SNAPSHOT)) == 2
+    log = acks(spark)
+    source, files, publish = feed(spark, log, 5)
+    out = tempfile.mkdtemp(prefix="trellis-stream-out-") + "/votes"
+    publish(files)
+    final = resolve_vote_stream(spark, source, out, n_voters=5, max_files_per_trigger=1)
+    assert rows_of(final) == rows_of(resolve_votes(log, 5, 0))
+
+
 def test_line_numbers_follow_file_order_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="trellis-lines-")
     with open(f"{folder}/a.txt", "w") as f:

@@ -4,6 +4,8 @@ query over the whole table. No watermark is set, so late rows are never dropped.
 
 Results that are updated in place are stored as per-epoch deltas (written once per
 micro-batch, skipped when a replayed epoch was already committed) and merged on read.
+Every few epochs the deltas are folded into a snapshot, so a read touches one
+snapshot and the few deltas after it however long the stream has run.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from trellis.session import scratch_path
 from trellis.sources.edge_list import edge_line_rejects, parse_edge_lines
 from trellis.streaming import vote_state
 from trellis.streaming.vote_state import vote_state_updater
-from trellis.streaming.source import read_epochs, run_available, table_stream, write_epoch
+from trellis.streaming.source import compact_epochs, read_epochs, run_available, table_stream, write_epoch
 
 DECISION_SCHEMA = ("item_id bigint, status string, decided_ballot bigint, decided_value bigint, "
                    "latest_value bigint, epoch bigint")
@@ -46,17 +48,24 @@ def resolve_vote_stream(spark: SparkSession, source: str, output: str, n_voters:
         timeoutConf=GroupStateTimeout.NoTimeout)
 
     def batch(rows: DataFrame, epoch: int) -> None:
-        write_epoch(rows.withColumn("epoch", F.lit(epoch).cast("bigint")), f"{output}/decisions", epoch)
+        root = f"{output}/decisions"
+        write_epoch(rows.withColumn("epoch", F.lit(epoch).cast("bigint")), root, epoch)
+        compact_epochs(spark, root, DECISION_SCHEMA, epoch, _latest_decisions)
 
     run_available(decided, batch, f"{output}/_progress", output_mode="update")
     return current_decisions(spark, output)
 
 
-def current_decisions(spark: SparkSession, output: str) -> DataFrame:
-    rows = read_epochs(spark, f"{output}/decisions", DECISION_SCHEMA)
+def _latest_decisions(rows: DataFrame) -> DataFrame:
+    """The row of the latest epoch of every item."""
     latest = rows.groupBy("item_id").agg(F.max_by(F.struct(
-        "status", "decided_ballot", "decided_value", "latest_value"), "epoch").alias("d"))
-    return latest.select("item_id", "d.status", "d.decided_ballot", "d.decided_value", "d.latest_value")
+        "status", "decided_ballot", "decided_value", "latest_value", "epoch"), "epoch").alias("d"))
+    return latest.select("item_id", "d.status", "d.decided_ballot", "d.decided_value", "d.latest_value",
+                         "d.epoch")
+
+
+def current_decisions(spark: SparkSession, output: str) -> DataFrame:
+    return _latest_decisions(read_epochs(spark, f"{output}/decisions", DECISION_SCHEMA)).drop("epoch")
 
 
 def vote_resolution_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -97,15 +106,19 @@ def link_count_stream(spark: SparkSession, source: str, output: str,
         partial = (rows.groupBy(F.col("dst_page").alias("page"), "src_page")
                    .agg(F.count("*").alias("links"), F.max("crawled_at").alias("last_crawled")))
         write_epoch(partial, f"{output}/pairs", epoch)
+        compact_epochs(spark, f"{output}/pairs", PAIR_SCHEMA, epoch, _merge_pairs)
 
     run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
     return current_link_counts(spark, output)
 
 
+def _merge_pairs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("page", "src_page").agg(F.sum("links").cast("bigint").alias("links"),
+                                                F.max("last_crawled").alias("last_crawled"))
+
+
 def current_link_counts(spark: SparkSession, output: str) -> DataFrame:
-    pairs = (read_epochs(spark, f"{output}/pairs", PAIR_SCHEMA)
-             .groupBy("page", "src_page").agg(F.sum("links").alias("links"),
-                                              F.max("last_crawled").alias("last_crawled")))
+    pairs = _merge_pairs(read_epochs(spark, f"{output}/pairs", PAIR_SCHEMA))
     return pairs.groupBy("page").agg(F.sum("links").cast("bigint").alias("in_links"),
                                      F.count("*").alias("in_pages"),
                                      F.max("last_crawled").alias("last_crawled"))
@@ -128,14 +141,18 @@ def friend_edge_stream(spark: SparkSession, source: str, output: str,
                    .filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
                    .groupBy("src", "dst").agg(F.min("listed_at").alias("first_listed")))
         write_epoch(stamped, f"{output}/edges", epoch)
+        compact_epochs(spark, f"{output}/edges", EDGE_SCHEMA, epoch, _merge_edges)
 
     run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
     return current_friend_edges(spark, output)
 
 
+def _merge_edges(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("src", "dst").agg(F.min("first_listed").alias("first_listed"))
+
+
 def current_friend_edges(spark: SparkSession, output: str) -> DataFrame:
-    return (read_epochs(spark, f"{output}/edges", EDGE_SCHEMA)
-            .groupBy("src", "dst").agg(F.min("first_listed").alias("first_listed")))
+    return _merge_edges(read_epochs(spark, f"{output}/edges", EDGE_SCHEMA))
 
 
 def friend_list_stream_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from trellis.sinks.progress import committed_attempts, is_file, write_attempt
 
 EPOCH = "epoch-"
+SNAPSHOT = "snapshot-"
+COMPACT_EVERY = 16
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,13 +41,33 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
 
 
 def read_epochs(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Union of all committed epoch deltas under `root` (empty when there are none)."""
-    paths = sorted(committed_attempts(spark, root, EPOCH).values())
+    """All committed deltas under `root`: the latest snapshot and the epochs after it.
+
+    Empty when nothing is committed yet. A snapshot folds every epoch up to its own
+    (see compact_epochs), so a read touches one snapshot and at most a few deltas.
+    """
+    snapshots = committed_attempts(spark, root, SNAPSHOT)
+    since = max(snapshots) if snapshots else -1
+    deltas = committed_attempts(spark, root, EPOCH)
+    paths = ([snapshots[since]] if snapshots else []) + [deltas[e] for e in sorted(deltas) if e > since]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact_epochs(spark: SparkSession, root: str, schema: StructType | str, epoch: int,
+                   fold: Callable[[DataFrame], DataFrame], every: int | None = None) -> None:
+    """Every `every` (default COMPACT_EVERY) epochs, write the folded deltas up to `epoch` as a snapshot.
+
+    `fold` merges delta rows into rows of the same schema (for example, sums per key).
+    The snapshot is written once per epoch, so a replayed micro-batch skips it; older
+    deltas stay in place and are no longer read.
+    """
+    every = every or COMPACT_EVERY
+    if (epoch + 1) % every == 0 and epoch not in committed_attempts(spark, root, SNAPSHOT):
+        write_attempt(fold(read_epochs(spark, root, schema)), root, SNAPSHOT, epoch)
+
+
 def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process everything available now, in micro-batches, then stop.
