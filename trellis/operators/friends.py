@@ -43,11 +43,12 @@ def _owner_degrees(edges: DataFrame) -> DataFrame:
 def _pair_partitions(sized: DataFrame, weight: str = "deg") -> int:
     """Partitions for the pair join, from its measured output size.
 
-    Every edge of an owner with `deg` edges pairs with `deg` others, so summing
-    `weight` over the edges gives the number of pairs the join emits (one scalar
-    aggregate). The join's input is far smaller than its output, so left to itself
-    adaptive execution would merge the input into a few partitions and produce all
-    pairs in a few tasks; fixing the count keeps about PAIRS_PER_TASK pairs per task.
+    Every edge of an owner with `deg` edges meets `deg` others, so summing `weight`
+    over the edges gives the sum of squared list lengths, about twice the unordered
+    pairs the join emits (one scalar aggregate). The join's input is far smaller than
+    its output, so left to itself adaptive execution would merge the input into a few
+    partitions and produce all pairs in a few tasks; sizing from this bound keeps at
+    most about PAIRS_PER_TASK / 2 pairs per task.
     """
     spark = sized.sparkSession
     total = sized.agg(F.sum(weight)).first()[0] or 0
