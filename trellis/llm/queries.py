@@ -9,13 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.llm.decontamination import find_benchmark_passages
+from trellis.llm.labels import held_out, labelled_texts
 from trellis.llm.line_dedup import drop_repeated_lines
 from trellis.llm.packing import pack_documents
+from trellis.llm.quality import QualityModel, fit_quality, score_quality
+from trellis.llm.quality_rules import apply_quality_rules
 from trellis.llm.sharding import shard_rows
 from trellis.llm.simhash import near_duplicates
+from trellis.llm.toxicity import fit_toxicity, score_toxicity
 from trellis.sources.tables import read_table
 
 SHARDS = 24
+# The quality model has a few thousand weights and learns from at most so many documents.
+QUALITY_SAMPLE = 8_000
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from all labelled documents but a held-out quarter."""
+    docs, out = read_table(spark, folder, "documents"), held_out(4, 2)
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).filter(~out)
+    return score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels))).select(
+        "doc_id", out.alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, folder: str, sample: int = QUALITY_SAMPLE) -> QualityModel:
+    """The quality model learned from `sample` labelled documents outside a held-out third."""
+    labels = (read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+              .filter(~held_out(3, 1) & F.col("label").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    return fit_quality(labelled_texts(read_table(spark, folder, "documents"), labels))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    return score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder)).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +70,17 @@ def line_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document loses to earlier documents, and a checksum of what stays."""
     return drop_repeated_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and a checksum of the items' ids."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_benchmark_passages(docs, benchmark).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return apply_quality_rules(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
