@@ -13,6 +13,7 @@ from trellis.llm.decontamination import find_benchmark_passages
 from trellis.llm.labels import held_out, labelled_texts
 from trellis.llm.line_dedup import drop_repeated_lines
 from trellis.llm.packing import pack_documents
+from trellis.llm.personal_data import KINDS, find_personal_data
 from trellis.llm.quality import QualityModel, fit_quality, score_quality
 from trellis.llm.quality_rules import apply_quality_rules
 from trellis.llm.sharding import shard_rows
@@ -84,3 +85,18 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return apply_quality_rules(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind, all spans, and a checksum of the patterns' spans."""
+    def listed(kind, spans):
+        return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    phones = F.array_sort(F.concat(
+        F.transform("base.phone", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), "added"))
+    first = [listed(kind, F.col(f"base.{kind}")) for kind in KINDS]
+    return found.select(
+        "doc_id", *[F.size(f"base.{kind}").cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(F.array_join(F.concat(*first), ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.concat(*first[:-1], listed("phone", phones)), ",").alias("spans"))
