@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trellis.llm.decontamination import find_benchmark_passages
 from trellis.llm.labels import held_out, labelled_texts
+from trellis.llm.licences import find_licences
 from trellis.llm.line_dedup import drop_repeated_lines
 from trellis.llm.packing import pack_documents
 from trellis.llm.personal_data import KINDS, find_personal_data
@@ -100,3 +101,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(f"base.{kind}").cast("bigint").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.array_join(F.concat(*first), ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.concat(*first[:-1], listed("phone", phones)), ",").alias("spans"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of every document, with their places and how exactly they are worded."""
+    return find_licences(read_table(spark, folder, "documents")).select(
+        "doc_id", F.size("licences").cast("bigint").alias("n_notices"), "licences")
