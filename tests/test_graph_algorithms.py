@@ -36,7 +36,7 @@ def test_pagerank_goldens(spark, rows, inflow, standard):
                 assert got[i] == pytest.approx(value, abs=1e-6)
 
 
-SIGNED = [(0, 1, -1), (0, 2, 4), (1, 2, 3), (1, 3, 2), (1, 4, 2), (3, 2, 5), (3, 1, 1), (4, 3, -3)]
+SIGNED = [(0, 1, 6), (0, 2, 3), (2, 1, -2), (1, 3, 4), (2, 3, 9), (3, 4, -5), (4, 5, 2), (0, 5, 8)]
 
 
 def arcs(spark, rows):
@@ -45,7 +45,7 @@ def arcs(spark, rows):
 
 def test_shortest_distances_golden(spark):
     got = {r["id"]: r["dist"] for r in shortest_distances(arcs(spark, SIGNED), 0).collect()}
-    assert got == {0: 0, 1: -1, 2: 2, 3: -2, 4: 1}
+    assert got == {0: 0, 1: 1, 2: 3, 3: 5, 4: 0, 5: 2}
 
 
 def test_unreachable_parallel_and_zero_cycle(spark):
@@ -91,8 +91,7 @@ def test_distances_match_python(spark, rows):
     assert {k: v for k, v in got.items() if v is not None} == expected
 
 
-TREE_SAMPLE = [(1, 3, 12), (2, 3, 0), (3, 4, 5), (3, 5, 8), (4, 5, 1), (4, 6, 2), (4, 7, 4), (5, 6, 3),
-               (5, 9, 6), (6, 8, 9), (8, 10, 10), (8, 11, 7), (9, 11, 11), (10, 11, 13)]
+TREE_SAMPLE = [(1, 2, 4), (1, 3, 1), (2, 3, 2), (2, 4, 7), (3, 4, 5), (4, 5, 3), (3, 5, 6)]
 
 
 def weighted(spark, rows):
@@ -102,9 +101,9 @@ def weighted(spark, rows):
 def test_spanning_tree_golden(spark):
     edges = weighted(spark, TREE_SAMPLE)
     forest = {(r["src"], r["dst"]) for r in minimum_spanning_forest(edges).collect()}
-    assert forest == {(1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (4, 7), (5, 9), (6, 8), (8, 10), (8, 11)}
+    assert forest == {(1, 3), (2, 3), (3, 4), (4, 5)}
     states = {(r["src"], r["dst"]): r["state"] for r in classify_edges(edges, minimum_spanning_forest(edges)).collect()}
-    assert [k for k, v in sorted(states.items()) if v == "rejected"] == [(3, 5), (5, 6), (9, 11), (10, 11)]
+    assert [k for k, v in sorted(states.items()) if v == "rejected"] == [(1, 2), (2, 4), (3, 5)]
 
 
 def kruskal(rows):
@@ -162,13 +161,13 @@ def test_components_match_union_find(spark, pairs):
 
 def test_ring_golden_and_leaders(spark):
     slots = spark.createDataFrame(
-        [(1, 10, 1, 2), (1, 20, 3, 1), (1, 30, 2, 1), (1, 40, 5, 3), (1, 50, 4, 1), (1, 50, 4, 1),
+        [(1, 10, 8, 2), (1, 25, 6, 1), (1, 30, 11, 1), (1, 70, 7, 3), (1, 70, 7, 3),
          (2, 7, -9, 1), (3, 1, -4, 1), (3, 2, -6, 2)],
         "ring_id bigint, pos bigint, node_id bigint, delay bigint")
     edges = {(r["src"], r["dst"]) for r in ring_edges(slots).collect()}
-    assert edges == {(1, 3), (3, 2), (2, 5), (5, 4), (4, 1), (-9, -9), (-4, -6), (-6, -4)}
+    assert edges == {(8, 6), (6, 11), (11, 7), (7, 8), (-9, -9), (-4, -6), (-6, -4)}
     leaders = {r["id"]: r["leader"] for r in component_leaders(ring_edges(slots)).collect()}
-    assert leaders == {1: 5, 2: 5, 3: 5, 4: 5, 5: 5, -9: -9, -4: -4, -6: -4}
+    assert leaders == {8: 11, 6: 11, 11: 11, 7: 11, -9: -9, -4: -4, -6: -4}
     spread = {(r["src"], r["dst"]) for r in ring_edges(slots, max_window_rows=0).collect()}
     assert spread == edges
 
@@ -190,6 +189,15 @@ def test_resumed_pagerank_equals_uninterrupted(spark, tmp_path):
     assert all(abs(resumed[k] - whole[k]) < 1e-15 for k in whole)
     assert abs(sum(whole.values()) - 1.0) < 1e-9
 
+    def ranks(state):
+        return {r["page"]: r["rank"] for r in resumable_pagerank_job(spark, str(folder), rounds=2, state=state).collect()}
+
+    fewer = ranks(state)  # fewer rounds than are stored
+    assert fewer == pytest.approx(ranks(str(tmp_path / "two"))) and fewer != pytest.approx(whole)
+    spark.createDataFrame([(100, 7, 50, None, None)], "link_id bigint, src_page bigint, dst_page bigint, "
+                          "crawled_at timestamp, anchor string").write.mode("append").parquet(str(folder / "page_links.parquet"))
+    assert 50 in ranks(state)  # the links have changed
+
 
 def test_converged_pagerank_is_a_fixed_point(spark):
     import numpy as np

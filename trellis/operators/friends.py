@@ -146,8 +146,9 @@ def sampled_mutual_friend_counts(edges: DataFrame, sample_size: int = 100, seed:
     An owner with more than `sample_size` edges keeps each edge independently with
     probability p = sample_size / degree (a hash of owner, friend and seed decides,
     so reruns agree); each pair it still produces counts 1 / p², which makes the
-    estimate unbiased. Owners at or below the size keep every edge, so pairs seen
-    only through them are exact. Pair work per owner is about sample_size².
+    estimate unbiased. Owners at or below the size keep every edge, so a pair is exact
+    when one of its ids is in no longer list: no sampled list can then hold both.
+    Pair work per owner is about sample_size².
     """
     sized = edges.join(_owner_degrees(edges), "src")
     p = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("deg"))
@@ -162,6 +163,10 @@ def sampled_mutual_friend_counts(edges: DataFrame, sample_size: int = 100, seed:
     right = kept.select("src", F.col("dst").alias("candidate"), block_of.alias("by"),
                         every_block.alias("bx"))
     pairs = left.join(right, ["src", "bx", "by"]).filter(F.col("id") != F.col("candidate"))
-    return (pairs.groupBy("id", "candidate")
-            .agg(F.sum(F.lit(1.0) / (F.col("p") * F.col("p"))).alias("mutual"),
-                 F.min(F.col("p") >= 1.0).alias("exact")))
+    counts = pairs.groupBy("id", "candidate").agg(F.sum(F.lit(1.0) / (F.col("p") * F.col("p"))).alias("mutual"))
+    sampled = sized.filter(F.col("deg") > sample_size).select("dst").distinct()
+    return (counts.join(sampled.select(F.col("dst").alias("id"), F.lit(True).alias("id_sampled")), "id", "left")
+            .join(sampled.select(F.col("dst").alias("candidate"), F.lit(True).alias("candidate_sampled")),
+                  "candidate", "left")
+            .select("id", "candidate", "mutual",
+                    (F.col("id_sampled").isNull() | F.col("candidate_sampled").isNull()).alias("exact")))

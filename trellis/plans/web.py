@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trellis.operators.components import component_leaders
 from trellis.operators.graph import adjacency, vertices
 from trellis.operators.pagerank import pagerank, pagerank_rounds, pagerank_trace as trace_rounds
-from trellis.session import checkpoint_root, scratch_path
+from trellis.session import scratch_path, stable_root
 from trellis.sinks.progress import last_finished_round, write_round
 from trellis.sinks.text import read_back_lines, vertex_value_lines, write_lines, write_table
 from trellis.sources.adjacency_matrix import matrix_adjacency, matrix_cell_report as cell_report
@@ -119,14 +119,16 @@ def resumable_pagerank_job(spark: SparkSession, folder: str, rounds: int = 30,
                            state: str | None = None, output: str | None = None) -> DataFrame:
     """Standard PageRank for `rounds` rounds, storing every finished round under `state`.
 
-    A run that finds finished rounds under `state` continues after the last one, so a
-    stopped run ends with the same ranks as an uninterrupted one. Without `state` the
-    folder is derived from the input folder and the round count.
+    A run that finds finished rounds of the same links under `state` continues after the
+    last one that it needs, so a stopped run ends with the same ranks as an uninterrupted
+    one. Rounds of other links are kept apart by a fingerprint of the links. Without
+    `state` the folder lies in the configured checkpoint folder, where later sessions find it.
     """
-    if state is None:
-        key = hashlib.sha1(f"{folder}|{rounds}|{DAMPING}".encode()).hexdigest()[:16]
-        state = f"{checkpoint_root(spark).rstrip('/')}/trellis-resumable-pagerank-{key}"
-    done = last_finished_round(spark, state)
+    hashed = F.xxhash64("src", "dst")
+    links = _edges(spark, folder).agg(F.count("*"), F.bit_xor(hashed), F.sum(F.pmod(hashed, F.lit(1 << 31)))).first()
+    key = hashlib.sha1(f"{tuple(links)}|{DAMPING}".encode()).hexdigest()[:16]
+    state = f"{state or stable_root(spark) + '/trellis-resumable-pagerank'}/{key}"
+    done = last_finished_round(spark, state, rounds)
     initial, first = None, 0
     if done is not None:
         first, path = done

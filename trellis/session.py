@@ -50,6 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         "iterative operators need spark.checkpoint.dir set to a folder every executor can reach")
 
 
+def stable_root(spark: SparkSession) -> str:
+    """The folder that the session's configuration names for checkpoints.
+
+    Spark keeps each session's checkpoints in a new folder below it; results that later
+    sessions look for belong beside those.
+    """
+    own = checkpoint_root(spark).rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (configured or own.rsplit("/", 1)[0]).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")

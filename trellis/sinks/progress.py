@@ -46,9 +46,9 @@ def write_attempt(df: DataFrame, root: str, prefix: str, n: int) -> str:
     return folder
 
 
-def last_finished_round(spark: SparkSession, state: str) -> tuple[int, str] | None:
-    """(round, folder) of the highest finished round under `state`, or None."""
-    done = committed_attempts(spark, state, "round-")
+def last_finished_round(spark: SparkSession, state: str, most: int) -> tuple[int, str] | None:
+    """(round, folder) of the highest finished round up to `most` under `state`, or None."""
+    done = {r: path for r, path in committed_attempts(spark, state, "round-").items() if r <= most}
     if not done:
         return None
     r = max(done)
