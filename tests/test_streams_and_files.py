@@ -94,9 +94,9 @@ def test_link_and_friend_streams(spark):
     assert got == {(1, 2): t - dt.timedelta(days=1), (1, 3): t}
 
 
-def test_streams_fold_deltas_into_snapshots(spark, monkeypatch):
-    # compact after every second batch, so five one-file batches leave two snapshots
-    monkeypatch.setattr(stream_source, "COMPACT_EVERY", 2)
+def test_streams_fold_deltas_in_levels(spark, monkeypatch):
+    # fold results in pairs, so five one-file batches are read as one of four and one of one
+    monkeypatch.setattr(stream_source, "FOLD", 2)
     t = dt.datetime(2026, 3, 1)
     links = spark.createDataFrame(
         [(i, i % 7, i % 4, t + dt.timedelta(minutes=i)) for i in range(60)] * 2,
@@ -111,7 +111,8 @@ def test_streams_fold_deltas_into_snapshots(spark, monkeypatch):
         F.count("*").alias("in_links"), F.countDistinct("src_page").alias("in_pages"),
         F.max("crawled_at").alias("last_crawled"))
     assert rows_of(got) == rows_of(expected)
-    assert len(stream_source.committed_attempts(spark, f"{out}/pairs", stream_source.SNAPSHOT)) == 2
+    parts = stream_source.committed_parts(spark, f"{out}/pairs")
+    assert [p.split("/")[-2] for p in parts] == ["level2-000000000003", "level0-000000000004"]
     log = acks(spark)
     source, files, publish = feed(spark, log, 5)
     out = tempfile.mkdtemp(prefix="trellis-stream-out-") + "/votes"

@@ -1,31 +1,12 @@
-"""The streaming vote state: any split of the log into batches, with re-delivered rows,
-ends with the same decision as the batch rule applied to the whole log."""
+"""Decisions kept from a streamed log: any split of the log into batches, with re-delivered
+rows, ends with the same decisions as a plain reading of the whole log."""
 
+import random
 from collections import Counter
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from trellis.operators.votes import ballot_support, decide_proven, proven_values
 
-from trellis.streaming.vote_state import vote_state_updater
-
-
-class FakeState:
-    """Holds one item's state between calls, as Spark's GroupState does."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return tuple(self.value)
-
-    def update(self, value):
-        self.value = value
+from conftest import rows_of
 
 
 def plain_resolve(rows, n_voters, default):
@@ -46,27 +27,20 @@ def plain_resolve(rows, n_voters, default):
     return status, first[0], first[1], latest
 
 
-def as_frame(rows):
-    return pd.DataFrame({"item_id": pd.array([7] * len(rows), dtype="Int64"),
-                         "ballot": pd.array([r[0] for r in rows], dtype="Int64"),
-                         "voter": pd.array([r[1] for r in rows], dtype="Int64"),
-                         "value": pd.array([r[2] for r in rows], dtype="Int64")})
-
-
-ack = st.tuples(st.integers(1, 4), st.integers(1, 5), st.one_of(st.none(), st.integers(-2, 2)))
-
-
-@settings(max_examples=300, deadline=None)
-@given(rows=st.lists(ack, min_size=1, max_size=40), cuts=st.lists(st.integers(0, 40), max_size=5),
-       resent=st.lists(st.integers(0, 39), max_size=6))
-def test_batches_and_redelivery_end_at_the_batch_result(rows, cuts, resent):
-    update = vote_state_updater(5, 0)
-    state = FakeState()
-    bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
-    last = None
-    for lo, hi in zip(bounds, bounds[1:]):
-        batch = rows[lo:hi] + [rows[i] for i in resent if i < lo]
-        (last,) = list(update((7,), iter([as_frame(batch)]), state))
-    got = tuple(None if pd.isna(x) else x for x in last.iloc[0][
-        ["status", "decided_ballot", "decided_value", "latest_value"]])
-    assert got == plain_resolve(rows, 5, 0)
+def test_batches_and_redelivery_end_at_the_batch_result(spark):
+    rng = random.Random(5)
+    log = [(item, rng.randint(1, 4), rng.randint(1, 5), rng.choice([None, -2, -1, 0, 0, 1]))
+           for item in range(400) for _ in range(rng.randint(1, 40))]
+    expected = []
+    for item in range(400):
+        expected.append((item, *plain_resolve([r[1:] for r in log if r[0] == item], 5, 0)))
+    rng.shuffle(log)
+    # after each batch the state gives the support of everything that arrived so far
+    parts = None
+    for upto in (500, 500, 3000, len(log)):
+        arrived = spark.createDataFrame(log[:upto] + log[:200], "item_id bigint, ballot bigint, voter bigint, value bigint")
+        support = ballot_support(arrived).unionByName(
+            arrived.filter("value is null").selectExpr("item_id", "ballot", "value", "1L AS voters"))
+        part = proven_values(support, 5)
+        parts = part if parts is None else part.unionByName(parts)
+    assert rows_of(decide_proven(parts, 0)) == sorted(expected, key=repr)

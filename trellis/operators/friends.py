@@ -56,17 +56,10 @@ def _pair_partitions(sized: DataFrame, weight: str = "deg") -> int:
     return max(floor, min(MAX_PAIR_PARTITIONS, -(-int(total) // PAIRS_PER_TASK)))
 
 
-def mutual_friend_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK,
-                         owner_cap: int | None = None) -> DataFrame:
-    """(id, candidate, mutual) for every ordered pair with at least one common owner.
-
-    `edges` must be distinct (src, dst) with src != dst. With `owner_cap`, owners
-    with more than that many edges contribute no pairs.
+def _shared_owners(edges: DataFrame, block_size: int, owner_cap: int | None) -> DataFrame:
+    """(a, b) with a < b, one row for every owner that lists both.
 
-    mutual is symmetric, so each owner's unordered pairs are counted once, keyed by
-    (smaller id, larger id), and both orientations are emitted after the count: the
-    join emits half the pairs and the aggregation shuffles half the rows. Block
-    (bx, by) pairs with bx <= by are joined; within one block a pair is kept in
+    Block (bx, by) pairs with bx <= by are joined; within one block a pair is kept in
     increasing order, across blocks it is met only once.
     """
     sized = edges.join(_owner_degrees(edges), "src")
@@ -79,21 +72,47 @@ def mutual_friend_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK,
     left = (sized.select("src", F.col("dst").alias("x"), block_of.alias("bx"), later_blocks.alias("by"))
             .repartition(_pair_partitions(sized), "src", "bx", "by"))
     right = sized.select("src", F.col("dst").alias("y"), block_of.alias("by"), earlier_blocks.alias("bx"))
-    pairs = (left.join(right, ["src", "bx", "by"])
-             .filter((F.col("bx") < F.col("by")) | (F.col("x") < F.col("y")))
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
-    once = pairs.groupBy("a", "b").agg(F.count("*").alias("mutual"))
+    return (left.join(right, ["src", "bx", "by"])
+            .filter((F.col("bx") < F.col("by")) | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+
+
+def mutual_friend_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK,
+                         owner_cap: int | None = None) -> DataFrame:
+    """(id, candidate, mutual) for every ordered pair with at least one common owner.
+
+    `edges` must be distinct (src, dst) with src != dst. With `owner_cap`, owners
+    with more than that many edges contribute no pairs.
+
+    mutual is symmetric, so each owner's unordered pairs are counted once, keyed by
+    (smaller id, larger id), and both orientations are emitted after the count: the
+    join emits half the pairs and the aggregation shuffles half the rows.
+    """
+    once = _shared_owners(edges, block_size, owner_cap).groupBy("a", "b").agg(F.count("*").alias("mutual"))
     both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("candidate")),
                              F.struct(F.col("b").alias("id"), F.col("a").alias("candidate"))))
     return once.select(both.alias("p"), "mutual").select("p.id", "p.candidate", "mutual")
 
 
-def friend_candidates(edges: DataFrame, counts: DataFrame | None = None,
-                      block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Mutual counts without pairs where the user already lists the candidate."""
-    counts = counts if counts is not None else mutual_friend_counts(edges, block_size)
-    listed = edges.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
-    return counts.join(listed, ["id", "candidate"], "left_anti")
+def friend_candidates(edges: DataFrame, block_size: int = DEFAULT_BLOCK,
+                      owner_cap: int | None = None) -> DataFrame:
+    """Mutual counts without pairs where the user already lists the candidate.
+
+    The edges join the pairs' aggregation as flags, so the counted pairs, far more than
+    the edges, are shuffled once.
+    """
+    shared = _shared_owners(edges, block_size, owner_cap).select(
+        "a", "b", F.lit(1).alias("owners"), F.lit(False).alias("a_lists_b"), F.lit(False).alias("b_lists_a"))
+    listed = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"),
+                          F.lit(0).alias("owners"), (F.col("src") < F.col("dst")).alias("a_lists_b"),
+                          (F.col("src") > F.col("dst")).alias("b_lists_a"))
+    once = shared.unionByName(listed).groupBy("a", "b").agg(
+        F.sum("owners").alias("mutual"), F.max("a_lists_b").alias("a_lists_b"), F.max("b_lists_a").alias("b_lists_a"))
+    both = F.explode(F.array(
+        F.struct(F.col("a").alias("id"), F.col("b").alias("candidate"), F.col("a_lists_b").alias("listed")),
+        F.struct(F.col("b").alias("id"), F.col("a").alias("candidate"), F.col("b_lists_a").alias("listed"))))
+    return (once.filter("mutual > 0").select(both.alias("p"), "mutual").filter(~F.col("p.listed"))
+            .select("p.id", "p.candidate", "mutual"))
 
 
 def top_candidates(candidates: DataFrame, k: int = 10) -> DataFrame:
@@ -110,8 +129,7 @@ def top_candidates(candidates: DataFrame, k: int = 10) -> DataFrame:
 def suggest_friends(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK,
                     owner_cap: int | None = None) -> DataFrame:
     """(id, candidate, mutual, rank): top-k non-friends of each user by mutual friends."""
-    counts = mutual_friend_counts(edges, block_size, owner_cap)
-    return top_candidates(friend_candidates(edges, counts), k)
+    return top_candidates(friend_candidates(edges, block_size, owner_cap), k)
 
 
 def suggestion_lists(suggestions: DataFrame, edges: DataFrame, owners: DataFrame) -> DataFrame:

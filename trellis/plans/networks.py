@@ -32,6 +32,10 @@ def shortest_distances(spark: SparkSession, folder: str) -> DataFrame:
     return paths.shortest_distances(_arcs(spark, folder), ARC_SOURCE).select("id", "dist")
 
 
+def shortest_path_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.shortest_path_tree(_arcs(spark, folder), ARC_SOURCE)
+
+
 def hop_limited_distances(spark: SparkSession, folder: str) -> DataFrame:
     return paths.hop_limited_distances(_arcs(spark, folder), ARC_SOURCE, MAX_HOPS)
 

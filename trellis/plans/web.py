@@ -59,6 +59,16 @@ def pagerank_standard(spark: SparkSession, folder: str) -> DataFrame:
     return _as_pages(pagerank(_edges(spark, folder), iterations=ROUNDS, damping=DAMPING, mode="standard"))
 
 
+def pagerank_personalized(spark: SparkSession, folder: str, restart: list[int] | None = None) -> DataFrame:
+    """Ranks that restart at the given pages, by default the ten with the most links pointing at them."""
+    edges = _edges(spark, folder)
+    if restart is None:
+        pages = _most_linked(_links(spark, folder), 10).select(F.col("page").alias("id"))
+    else:
+        pages = spark.createDataFrame([(page,) for page in restart], "id bigint")
+    return _as_pages(pagerank(edges, iterations=ROUNDS, damping=DAMPING, restart=pages))
+
+
 def pagerank_inflow(spark: SparkSession, folder: str) -> DataFrame:
     return _as_pages(pagerank(_edges(spark, folder), iterations=ROUNDS, damping=DAMPING, mode="inflow"))
 
@@ -86,11 +96,15 @@ def top_pages(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
             .select("page", "rank", "position", F.coalesce("in_pages", F.lit(0)).alias("in_pages")))
 
 
+def _most_linked(links: DataFrame, count: int) -> DataFrame:
+    return (links.groupBy(F.col("dst_page").alias("page")).agg(F.count("*").alias("in_links"))
+            .orderBy(F.desc("in_links"), F.asc("page")).limit(count))
+
+
 def landing_page_share(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     links = _links(spark, folder)
     total = links.select(F.count("*")).scalar()
-    top = (links.groupBy(F.col("dst_page").alias("page")).agg(F.count("*").alias("in_links"))
-           .orderBy(F.desc("in_links"), F.asc("page")).limit(count))
+    top = _most_linked(links, count)
     ranks = pagerank_standard(spark, folder)
     return (top.join(ranks, "page", "left")
             .select("page", "in_links", (F.col("in_links") / total).alias("share"), "rank"))

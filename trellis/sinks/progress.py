@@ -30,18 +30,32 @@ def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int,
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(prefix)):
             continue
-        n = int(name[len(prefix):])
-        attempts = sorted(fs.listStatus(status.getPath()), key=lambda s: s.getModificationTime())
-        for attempt in attempts:
-            marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
-            if attempt.isDirectory() and fs.exists(marker):
-                found[n] = attempt.getPath().toString()
-                break
+        path = _first_committed(fs, jvm, status.getPath())
+        if path:
+            found[int(name[len(prefix):])] = path
     return found
 
 
+def committed_attempt(spark: SparkSession, root: str, prefix: str, n: int) -> str | None:
+    """The committed attempt of result `n`, found without listing other results."""
+    fs, jvm = _fs(spark, root)
+    folder = jvm.org.apache.hadoop.fs.Path(_result_folder(root, prefix, n))
+    return _first_committed(fs, jvm, folder) if fs.exists(folder) else None
+
+
+def _first_committed(fs, jvm, folder) -> str | None:
+    for attempt in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
+        if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+            return attempt.getPath().toString()
+    return None
+
+
+def _result_folder(root: str, prefix: str, n: int) -> str:
+    return f"{root.rstrip('/')}/{prefix}{n:012d}"
+
+
 def write_attempt(df: DataFrame, root: str, prefix: str, n: int) -> str:
-    folder = f"{root.rstrip('/')}/{prefix}{n:012d}/{uuid.uuid4().hex}"
+    folder = f"{_result_folder(root, prefix, n)}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     return folder
 

@@ -4,26 +4,18 @@ query over the whole table. No watermark is set, so late rows are never dropped.
 
 Results that are updated in place are stored as per-epoch deltas (written once per
 micro-batch, skipped when a replayed epoch was already committed) and merged on read.
-Every few epochs the deltas are folded into a snapshot, so a read touches one
-snapshot and the few deltas after it however long the stream has run.
+Deltas are folded in levels, so a read touches few folders however long the stream has run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trellis.operators.friends import friend_edges
+from trellis.operators.votes import PROVEN_SCHEMA, decide_proven, merge_proven, proven_values
 from trellis.session import scratch_path
 from trellis.sources.edge_list import edge_line_rejects, parse_edge_lines
-from trellis.streaming import vote_state
-from trellis.streaming.vote_state import vote_state_updater
-from trellis.streaming.source import compact_epochs, read_epochs, run_available, table_stream, write_epoch
-
-DECISION_SCHEMA = ("item_id bigint, status string, decided_ballot bigint, decided_value bigint, "
-                   "latest_value bigint, epoch bigint")
-
+from trellis.streaming.source import read_epochs, run_available, table_stream, write_epoch
 
 def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -33,39 +25,24 @@ def resolve_vote_stream(spark: SparkSession, source: str, output: str, n_voters:
                         default: int | None = 0, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-item decisions current while acknowledgements stream in from `source`.
 
-    Rows are grouped by item into streaming state (`vote_state`), so a micro-batch
-    costs the rows it carries plus the state of the items it touches, never a re-read
-    of earlier rows. Each batch emits the new decision of every touched item and
-    upserts those rows into `<output>/decisions` (one delta per epoch; the latest
-    epoch of an item wins on read). The stream checkpoint at `<output>/_progress`
-    holds both the read position and the item states, so a restart resumes without
-    loss or double counting.
+    The stream's state holds the distinct voters of every (item, ballot, value), so a
+    micro-batch costs the rows it carries and the state that they touch, and a busy item is
+    spread over its ballots. What the touched groups prove is upserted into `<output>/decisions`.
+    The stream checkpoint at `<output>/_progress` holds both the read position and the state,
+    so a restart resumes without loss or double counting.
     """
-    acks = table_stream(spark, source, max_files_per_trigger).select("item_id", "ballot", "voter", "value")
-    decided = acks.groupBy("item_id").applyInPandasWithState(
-        vote_state_updater(n_voters, default), outputStructType=vote_state.DECISION_SCHEMA,
-        stateStructType=vote_state.STATE_SCHEMA, outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+    acks = table_stream(spark, source, max_files_per_trigger)
+    support = acks.groupBy("item_id", "ballot", "value").agg(F.size(F.collect_set("voter")).alias("voters"))
 
     def batch(rows: DataFrame, epoch: int) -> None:
-        root = f"{output}/decisions"
-        write_epoch(rows.withColumn("epoch", F.lit(epoch).cast("bigint")), root, epoch)
-        compact_epochs(spark, root, DECISION_SCHEMA, epoch, _latest_decisions)
-
-    run_available(decided, batch, f"{output}/_progress", output_mode="update")
-    return current_decisions(spark, output)
-
+        write_epoch(proven_values(rows, n_voters), f"{output}/decisions", epoch, merge_proven)
 
-def _latest_decisions(rows: DataFrame) -> DataFrame:
-    """The row of the latest epoch of every item."""
-    latest = rows.groupBy("item_id").agg(F.max_by(F.struct(
-        "status", "decided_ballot", "decided_value", "latest_value", "epoch"), "epoch").alias("d"))
-    return latest.select("item_id", "d.status", "d.decided_ballot", "d.decided_value", "d.latest_value",
-                         "d.epoch")
+    run_available(support, batch, f"{output}/_progress", output_mode="update")
+    return current_decisions(spark, output, default)
 
 
-def current_decisions(spark: SparkSession, output: str) -> DataFrame:
-    return _latest_decisions(read_epochs(spark, f"{output}/decisions", DECISION_SCHEMA)).drop("epoch")
+def current_decisions(spark: SparkSession, output: str, default: int | None = 0) -> DataFrame:
+    return decide_proven(read_epochs(spark, f"{output}/decisions", PROVEN_SCHEMA), default)
 
 
 def vote_resolution_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -105,8 +82,7 @@ def link_count_stream(spark: SparkSession, source: str, output: str,
     def batch(rows: DataFrame, epoch: int) -> None:
         partial = (rows.groupBy(F.col("dst_page").alias("page"), "src_page")
                    .agg(F.count("*").alias("links"), F.max("crawled_at").alias("last_crawled")))
-        write_epoch(partial, f"{output}/pairs", epoch)
-        compact_epochs(spark, f"{output}/pairs", PAIR_SCHEMA, epoch, _merge_pairs)
+        write_epoch(partial, f"{output}/pairs", epoch, _merge_pairs)
 
     run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
     return current_link_counts(spark, output)
@@ -140,8 +116,7 @@ def friend_edge_stream(spark: SparkSession, source: str, output: str,
                                "listed_at")
                    .filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
                    .groupBy("src", "dst").agg(F.min("listed_at").alias("first_listed")))
-        write_epoch(stamped, f"{output}/edges", epoch)
-        compact_epochs(spark, f"{output}/edges", EDGE_SCHEMA, epoch, _merge_edges)
+        write_epoch(stamped, f"{output}/edges", epoch, _merge_edges)
 
     run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
     return current_friend_edges(spark, output)

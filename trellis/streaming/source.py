@@ -7,11 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trellis.sinks.progress import committed_attempts, is_file, write_attempt
+from trellis.sinks.progress import committed_attempt, is_file, write_attempt
 
-EPOCH = "epoch-"
-SNAPSHOT = "snapshot-"
-COMPACT_EVERY = 16
+FOLD = 16
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,42 +28,48 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def epoch_written(spark: SparkSession, root: str, epoch: int) -> bool:
-    return epoch in committed_attempts(spark, root, EPOCH)
+def _written(spark: SparkSession, root: str, level: int, epoch: int) -> str | None:
+    return committed_attempt(spark, root, f"level{level}-", epoch)
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch's delta unless that epoch was already committed."""
-    if not epoch_written(df.sparkSession, root, epoch):
-        write_attempt(df, root, EPOCH, epoch)
+def write_epoch(df: DataFrame, root: str, epoch: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Write one micro-batch's delta, unless that epoch was already committed, and fold full levels.
 
+    Level 0 holds the deltas. Once FOLD results of a level are complete, `fold` merges them into
+    one of the next level (rows of the same schema, for example sums per key), named by its last
+    epoch. Each row is thus rewritten once a level, and a batch looks at a few folders only,
+    however long the stream has run. Folded results stay in place and are no longer read.
+    """
+    spark = df.sparkSession
+    if not _written(spark, root, 0, epoch):
+        write_attempt(df, root, "level0-", epoch)
+    level, span = 1, FOLD
+    while (epoch + 1) % span == 0:
+        if not _written(spark, root, level, epoch):
+            step = span // FOLD
+            parts = [_written(spark, root, level - 1, e) for e in range(epoch + step - span, epoch + 1, step)]
+            write_attempt(fold(spark.read.schema(df.schema).parquet(*parts)), root, f"level{level}-", epoch)
+        level, span = level + 1, span * FOLD
+
+
+def committed_parts(spark: SparkSession, root: str) -> list[str]:
+    """The fewest folders that together hold every committed epoch once."""
+    parts, first = [], 0
+    while path := _written(spark, root, 0, first):
+        level, span = 1, FOLD
+        last = first
+        while first % span == 0 and (wider := _written(spark, root, level, first + span - 1)):
+            path, last = wider, first + span - 1
+            level, span = level + 1, span * FOLD
+        parts.append(path)
+        first = last + 1
+    return parts
 
-def read_epochs(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """All committed deltas under `root`: the latest snapshot and the epochs after it.
 
-    Empty when nothing is committed yet. A snapshot folds every epoch up to its own
-    (see compact_epochs), so a read touches one snapshot and at most a few deltas.
-    """
-    snapshots = committed_attempts(spark, root, SNAPSHOT)
-    since = max(snapshots) if snapshots else -1
-    deltas = committed_attempts(spark, root, EPOCH)
-    paths = ([snapshots[since]] if snapshots else []) + [deltas[e] for e in sorted(deltas) if e > since]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def compact_epochs(spark: SparkSession, root: str, schema: StructType | str, epoch: int,
-                   fold: Callable[[DataFrame], DataFrame], every: int | None = None) -> None:
-    """Every `every` (default COMPACT_EVERY) epochs, write the folded deltas up to `epoch` as a snapshot.
-
-    `fold` merges delta rows into rows of the same schema (for example, sums per key).
-    The snapshot is written once per epoch, so a replayed micro-batch skips it; older
-    deltas stay in place and are no longer read.
-    """
-    every = every or COMPACT_EVERY
-    if (epoch + 1) % every == 0 and epoch not in committed_attempts(spark, root, SNAPSHOT):
-        write_attempt(fold(read_epochs(spark, root, schema)), root, SNAPSHOT, epoch)
+def read_epochs(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """All committed deltas under `root`, partly folded; empty when nothing is committed yet."""
+    parts = committed_parts(spark, root)
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
 def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str,
