@@ -6,11 +6,13 @@ from hypothesis import strategies as st
 
 from trellis.operators.components import component_leaders
 from trellis.operators.graph import ring_edges
-from trellis.operators.pagerank import pagerank
+from trellis.operators.pagerank import pagerank, rounds_to_converge
 from trellis.operators.paths import (
     NegativeCycleError, hop_limited_distances, negative_cycle_flags, shortest_distances)
 from trellis.operators.spanning import canonical_edges, classify_edges, minimum_spanning_forest
 
+from conftest import rows_of
+
 SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
 
@@ -215,3 +217,30 @@ def test_converged_pagerank_is_a_fixed_point(spark):
             nxt[t] += 0.85 * rank[s] / out[s]
         rank = nxt
     assert all(abs(got[i] - rank[i]) < 1e-9 for i in range(n))
+
+
+def test_rounds_to_converge_against_repeated_updates(spark):
+    links = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1), (5, 5), (1, 2)]
+    pages, out = sorted({x for link in links for x in link}), {}
+    for u, v in set(links):
+        out.setdefault(u, []).append(v)
+    ranks, changes = {p: 1 / len(pages) for p in pages}, []
+    for _ in range(60):
+        dangling = sum(ranks[p] for p in pages if p not in out)
+        new = {p: 0.15 / len(pages) + 0.85 * dangling / len(pages) for p in pages}
+        for u, targets in out.items():
+            for v in targets:
+                new[v] += 0.85 * ranks[u] / len(targets)
+        changes.append(sum(abs(new[p] - ranks[p]) for p in pages))
+        ranks = new
+    tolerances = [0.1, 0.001]
+    expected = [next(r for r, change in enumerate(changes, 1) if change < t) for t in tolerances]
+    assert rounds_to_converge(spark.createDataFrame(links, "src bigint, dst bigint"), tolerances) == expected
+    assert rounds_to_converge(spark.createDataFrame([], "src bigint, dst bigint"), tolerances) == [1, 1]
+
+
+def test_components_leave_nothing_cached(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 7)], "src bigint, dst bigint")
+    assert rows_of(component_leaders(edges)) == [(1, 3, False), (2, 3, False), (3, 3, True), (7, 7, True)]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import RoundState, broadcast_if
+from trellis.operators.iterate import RoundState, broadcast_if, materialize
 
 
 def _largest_above(edges: DataFrame) -> DataFrame:
@@ -72,9 +72,12 @@ def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None,
         top.unpersist()
         top = _largest_above(state.df).persist(StorageLevel.MEMORY_AND_DISK)
     leaders = top.select(F.col("a").alias("id"), F.col("m").alias("leader"))
-    result = (ids.join(broadcast_if(leaders, n), "id", "left")
-              .select("id", F.coalesce("leader", "id").alias("leader"))
-              .withColumn("is_leader", F.col("id") == F.col("leader")))
+    result = materialize(ids.join(broadcast_if(leaders, n), "id", "left")
+                         .select("id", F.coalesce("leader", "id").alias("leader"))
+                         .withColumn("is_leader", F.col("id") == F.col("leader")))
+    ids.unpersist()
+    top.unpersist()
+    state.release()
     return result
 
 

@@ -188,3 +188,37 @@ def sampled_mutual_friend_counts(edges: DataFrame, sample_size: int = 100, seed:
                   "candidate", "left")
             .select("id", "candidate", "mutual",
                     (F.col("id_sampled").isNull() | F.col("candidate_sampled").isNull()).alias("exact")))
+
+
+def mutual_friend_histogram(edges: DataFrame) -> DataFrame:
+    """(from_count, users, pairs): how many users have 0, 1, 2-3, 4-7, ... mutual friends to count.
+
+    A user's count is the sum of its row of `mutual_friend_counts`, found from list lengths
+    alone: each owner that lists the user adds its other entries. `pairs` sums the counts.
+    """
+    met = edges.join(_owner_degrees(edges), "src").select(F.col("dst").alias("id"), (F.col("deg") - 1).alias("met"))
+    owners = edges.select(F.col("src").alias("id"), F.lit(0).cast("bigint").alias("met"))
+    counts = met.unionByName(owners).groupBy("id").agg(F.sum("met").alias("count"))
+    # the highest set bit: exact where a logarithm of doubles is not
+    low = F.when(F.col("count") == 0, F.lit(0)).otherwise(
+        F.conv(F.rpad(F.lit("1"), F.length(F.bin("count")), "0"), 2, 10)).cast("bigint")
+    return (counts.groupBy(low.alias("from_count"))
+            .agg(F.count("*").alias("users"), F.sum("count").alias("pairs")))
+
+
+def backtest_suggestions(known: DataFrame, later: DataFrame, k: int) -> DataFrame:
+    """(rank, suggested, hits, hit_rate, recall) of suggestions from `known` edges against `later` ones.
+
+    Only edges that `known` lacks count as new, and only users with a new edge are tested.
+    recall is the share of all new edges that suggestions up to that rank foretold.
+    """
+    new = later.join(known, ["src", "dst"], "left_anti")
+    found = (suggest_friends(known, k).select(F.col("id").alias("src"), F.col("candidate").alias("dst"), "rank")
+             .join(new.select("src").distinct(), "src", "left_semi")
+             .join(new.withColumn("hit", F.lit(1)), ["src", "dst"], "left"))
+    by_rank = found.groupBy("rank").agg(F.count("*").alias("suggested"), F.count("hit").alias("hits"))
+    # one row per rank, at most k
+    so_far = F.sum("hits").over(Window.orderBy("rank"))
+    return by_rank.select(F.col("rank").cast("bigint").alias("rank"), "suggested", "hits",
+                          (F.col("hits") / F.col("suggested")).alias("hit_rate"),
+                          (so_far / new.select(F.count("*")).scalar()).alias("recall"))

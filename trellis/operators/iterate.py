@@ -48,7 +48,7 @@ class RoundState:
         if self.rounds % self.interval == 0:
             checkpointed = new_df.checkpoint(eager=True)
             new_df.unpersist()
-            self._release()
+            self.release()
             self.df = checkpointed
         else:
             self._cached.append(new_df)
@@ -57,7 +57,8 @@ class RoundState:
                 self._cached.pop(0).unpersist()
         return self.df
 
-    def _release(self) -> None:
+    def release(self) -> None:
+        """Drop all cached states; what still needs them must be materialized."""
         for df in self._cached:
             df.unpersist()
         self._cached = []
@@ -66,7 +67,7 @@ class RoundState:
         """Checkpoint the final state so no cached data or lineage is left behind."""
         if self._cached:
             final = self.df.checkpoint(eager=True)
-            self._release()
+            self.release()
             self.df = final
         return self.df
 

@@ -123,6 +123,22 @@ def latest_accepted_values(log: DataFrame) -> DataFrame:
         F.max("ballot").alias("ballot"), F.max_by("value", "ballot").alias("value"))
 
 
+def replica_repairs(log: DataFrame, n_voters: int) -> DataFrame:
+    """(item_id, voter, held_value, decided_ballot, decided_value) for every replica without the decided value.
+
+    Every voter of the log is a replica of every item. There are as few of them as there are
+    replicas, so they enter the plan as one array. A replica holds the value that
+    `latest_accepted_values` gives it, or none.
+    """
+    voters = log.select(F.array_sort(F.collect_set("voter"))).scalar()
+    due = (resolve_votes(log, n_voters).filter(F.col("status") == "decided")
+           .select("item_id", F.explode(voters).alias("voter"), "decided_ballot", "decided_value"))
+    held = latest_accepted_values(log).select("item_id", "voter", F.col("value").alias("held_value"))
+    return (due.join(held, ["item_id", "voter"], "left")
+            .filter(~F.col("held_value").eqNullSafe(F.col("decided_value")))
+            .select("item_id", "voter", "held_value", "decided_ballot", "decided_value"))
+
+
 def duplicate_acknowledgements(log: DataFrame) -> DataFrame:
     """(item_id, ballot, voter, rows, values, nulls) for every (item, ballot, voter) sent more than once."""
     return (log.groupBy("item_id", "ballot", "voter")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from trellis.sources.tables import read_table
 
 K = 10
 HUB_CAP = 100
+BACKTEST_CUTOFF = datetime(2026, 4, 15, tzinfo=timezone.utc)
 
 
 def _lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +151,21 @@ def member_suggestion_job(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(output)
 
 
+def mutual_friend_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return fr.mutual_friend_histogram(_edges(spark, folder))
+
+
+def suggestion_backtest_job(spark: SparkSession, folder: str, cutoff: datetime = BACKTEST_CUTOFF,
+                            output: str | None = None) -> DataFrame:
+    """How well suggestions from the lists before `cutoff` foretell later friends, stored as a table."""
+    lists = _lists(spark, folder)
+    earlier = F.coalesce(F.col("listed_at") < F.lit(cutoff), F.lit(False))
+    output = output or scratch_path(spark, "suggestion-backtest")
+    write_table(fr.backtest_suggestions(fr.friend_edges(lists.filter(earlier)),
+                                        fr.friend_edges(lists.filter(~earlier)), K), output)
+    return spark.read.parquet(output)
+
+
 # Friend lists given as text lines.
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

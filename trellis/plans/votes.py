@@ -42,3 +42,10 @@ def vote_reconciliation_job(spark: SparkSession, folder: str, output: str | None
     output = output or scratch_path(spark, "vote-decisions")
     write_table(resolve_votes(spark, folder), output)
     return spark.read.parquet(output)
+
+
+def replica_repair_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The value that each replica must be sent to agree with the decisions, stored as a table."""
+    output = output or scratch_path(spark, "replica-repairs")
+    write_table(v.replica_repairs(_log(spark, folder), N_VOTERS), output)
+    return spark.read.parquet(output)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
 from trellis.operators.graph import adjacency, vertices
-from trellis.operators.pagerank import pagerank, pagerank_rounds, pagerank_trace as trace_rounds
+from trellis.operators.pagerank import pagerank, pagerank_rounds, pagerank_trace as trace_rounds, rounds_to_converge
 from trellis.session import scratch_path, stable_root
 from trellis.sinks.progress import last_finished_round, write_round
 from trellis.sinks.text import read_back_lines, vertex_value_lines, write_lines, write_table
@@ -78,6 +78,13 @@ def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
                               mode="standard", tolerance=1e-10))
 
 
+def pagerank_convergence_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds until the total rank change is below 10^-1, ..., 10^-10, one row each."""
+    digits = range(1, 11)
+    rounds = rounds_to_converge(_edges(spark, folder), [10.0 ** -d for d in digits], DAMPING)
+    return spark.createDataFrame(list(zip(digits, rounds)), "digits bigint, rounds bigint")
+
+
 def pagerank_trace(spark: SparkSession, folder: str) -> DataFrame:
     return (trace_rounds(_edges(spark, folder), iterations=ROUNDS, damping=DAMPING)
             .select(F.col("id").alias("page"), "round", "rank"))
