@@ -19,14 +19,26 @@ from trellis.operators.iterate import broadcast_if, materialize
 from trellis.session import scratch_path
 from trellis.sources.tables import read_table
 
+# Rows of text that a Python worker holds at once.
+BATCH_ROWS = 2_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python workers in batches of at most BATCH_ROWS rows."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier scores at least 0.5."""
+    bound_batches(spark)
     return score_quality(docs, quality_model(spark, folder)).filter("predicted = 1").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document holds, and without those left blank by that."""
+    bound_batches(spark)
     left = drop_repeated_lines(docs)
     return (left.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.char_length(F.coalesce("text", F.lit(""))).cast("bigint")).select(docs.columns))
@@ -37,6 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows of one doc_id are one document, and rows without an id stay.
     """
+    bound_batches(spark)
     gone = materialize(near_duplicates(docs, shingle=4, distance=4)
                        .filter("doc_id <> component_id").select("doc_id"))
     return docs.join(broadcast_if(gone, gone.count()), "doc_id", "left_anti").select(docs.columns)
@@ -50,6 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of at most 1024 tokens, with their token ids."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 

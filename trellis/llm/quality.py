@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE = 64
+# Passages scored together: more take memory and save no time.
+PASSAGES_AT_ONCE = 4_000
 CODE = 24
 # Kinds of characters: small letters, capitals, digits, blanks, line breaks, sentence signs, brackets
 # and quotes, other ASCII signs, everything beyond ASCII.
@@ -153,7 +155,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
         for text in texts:
             held.append(describe_passages(text))
             passages += len(held[-1])
-            if passages > 50_000:
+            if passages > PASSAGES_AT_ONCE:
                 scores.append(model.forward(*_bags(held))["p"])
                 held, passages = [], 0
         if held:
