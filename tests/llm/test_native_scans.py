@@ -75,6 +75,17 @@ def test_quality_measures_and_furniture(spark, docs, no_docs):
     assert kept == {d: d >= 100 or d % 3 > 0 for d, _, _ in rows}
 
 
+def test_furniture_of_one_section_of_a_large_host(spark):
+    menu = " ".join(f"menu{i}" for i in range(30))
+    rows = []
+    for d in range(400):  # every tenth document has the menu, every twentieth little else
+        body = " ".join(f"w{d}x{i}" for i in range(5 if d % 20 == 0 else 40))
+        rows.append((d, f"{menu}\n{body}" if d % 10 == 0 else f"{body}\n{body[::-1]}", "h"))
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(0, 400, 20))
+
+
 def test_personal_data(spark, no_docs):
     # addresses and numbers made up for the test
     texts = ["mail é a.b@c-d.example.org_x@y.zz, 1.2.3.4.5.6.7.8 and 300.1.1.1", "4111 1111-1111 1111 and 4111111111111112",

@@ -61,13 +61,13 @@ def hashed_lines(text: Column) -> Column:
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeated: float = 0.3,
-                        max_documents: int = 20, max_share: float = 0.5, min_left: float = 0.3) -> DataFrame:
+                        max_documents: int = 20, min_left: float = 0.3) -> DataFrame:
     """`docs` with measures of each text, base_failed and kept.
 
     base_failed: under `min_words` words, or more than `max_repeated` of them in repeated runs
-    of eight words. A line is furniture if over `max_documents` documents of its host hold it and
-    these are over `max_share` of the host's documents; blanks around a line and the case of A-Z
-    don't count. A document is kept unless base_failed, or unless it has furniture and without it
+    of eight words. A line is furniture if over `max_documents` documents of its host hold it,
+    however many the host has: menus and notices often stand in one section only. Blanks around a
+    line and the case of A-Z don't count. A document is kept unless base_failed, or unless it has furniture and without it
     has under `min_words` words or under `min_left` of its words.
 
     Every row is a document, also if its doc_id is null or repeated; null texts are empty and rows
@@ -77,11 +77,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_words: int =
     key = F.struct("doc_id", owner, F.xxhash64(F.col("text").cast("string")).alias("text")).alias("doc_key")
     hashes = F.array_distinct(F.transform(hashed_lines(F.col("text")), lambda line: line["hash"]))
     lines = materialize(docs.select(key, F.explode(hashes).alias("hash")))
-    hosts = docs.groupBy(owner).agg(F.count("*").alias("documents"))
-    common = (lines.groupBy("doc_key.host", "hash").agg(F.count("*").alias("holders"))
-              .filter(F.col("holders") > max_documents).join(hosts, "host")
-              .filter(F.col("holders") > max_share * F.col("documents")).select("host", "hash"))
-    common = materialize(common)
+    common = materialize(lines.groupBy("doc_key.host", "hash").agg(F.count("*").alias("holders"))
+                         .filter(F.col("holders") > max_documents).select("host", "hash"))
     furniture = materialize(
         lines.select("doc_key", F.col("doc_key.host").alias("host"), "hash")
         .join(broadcast_if(common, common.count()), ["host", "hash"], "left_semi")
