@@ -3,7 +3,7 @@ from trellis.llm.licences import TEMPLATES, LicenceScanner, find_licences
 
 
 def test_notices_are_told_apart_by_wording():
-    scanner = LicenceScanner(TEMPLATES, 0.1, 5)
+    scanner = LicenceScanner(TEMPLATES, 0.1)
     filler = "Some words about nothing in particular.\n" * 40
     for licence, texts in TEMPLATES.items():
         for text in texts:
@@ -15,10 +15,23 @@ def test_notices_are_told_apart_by_wording():
 
 def test_changed_words_are_counted():
     text = TEMPLATES["MPL-2.0"][0].replace("Source Code Form", "Source Form")
-    (notice,) = LicenceScanner(TEMPLATES, 0.1, 5).scan(text)
+    (notice,) = LicenceScanner(TEMPLATES, 0.1).scan(text)
     assert notice[0] == "MPL-2.0" and notice[4] == 1
 
 
+def test_every_notice_of_a_list_is_found():
+    texts = {licence: texts[-1] for licence, texts in TEMPLATES.items()}
+    found = LicenceScanner(TEMPLATES, 0.1).scan("\n\n".join(texts.values()))
+    assert [notice[0] for notice in found] == list(texts)
+
+
+def test_a_changed_copy_beside_an_exact_one_is_found():
+    text = TEMPLATES["MPL-2.0"][0]
+    for word in ("Source", "Form", "subject", "terms"):
+        found = LicenceScanner(TEMPLATES, 0.1).scan(f"{text}\nSome other words.\n{text.replace(word, 'other')}")
+        assert [(notice[0], notice[4]) for notice in found] == [("MPL-2.0", 0), ("MPL-2.0", 1)]
+
+
 def test_odd_rows(docs, no_docs):
     many = with_repeats_and_null_ids(docs)
     assert find_licences(many).filter("size(licences) > 0").count() == 0

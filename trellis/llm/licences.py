@@ -2,13 +2,14 @@
 
 Text that repeats a licence notice compresses to little when the notice is given as a
 dictionary. Blocks of lines that mention licensing terms are compressed once alone and once with
-each template as a raw Zstandard dictionary. The templates that save most are then compared
+each template as a raw Zstandard dictionary. The templates that save anything are then compared
 with the block word by word, and a licence counts only if nearly all of its notice's words stand there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -51,8 +52,8 @@ BLOCK = 1000  # characters around a cue that are looked at together
 class LicenceScanner:
     """Compressors for the templates; made once per task."""
 
-    def __init__(self, templates: dict[str, list[str]], most_missing: float, ranked: int):
-        self.most_missing, self.ranked = most_missing, ranked
+    def __init__(self, templates: dict[str, list[str]], most_missing: float):
+        self.most_missing = most_missing
         self.templates = [(name, WORD.findall(text.lower()), self._compressor(text))
                           for name, texts in templates.items() for text in texts]
         self.plain = self._compressor(None)
@@ -81,14 +82,15 @@ class LicenceScanner:
             block = text[start:end]
             data = block.encode("utf-8", "surrogatepass")
             alone = len(self.plain.compress(data))
-            saved = sorted(((alone - len(compressor.compress(data)), i)
-                            for i, (_, _, compressor) in enumerate(self.templates)), key=lambda s: (-s[0], s[1]))
             words = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(block)]
-            for gain, i in saved[:self.ranked]:
-                name, wanted, _ = self.templates[i]
+            places = defaultdict(list)
+            for i, (word, _, _) in enumerate(words):
+                places[word].append(i)
+            for name, wanted, compressor in self.templates:
+                gain = alone - len(compressor.compress(data))
                 if gain <= 0:
-                    break
-                for at, to, missing, changed in self._notices(wanted, [w for w, _, _ in words]):
+                    continue
+                for at, to, missing, changed in self._notices(wanted, [w for w, _, _ in words], places):
                     place = start + words[at][1], start + words[to - 1][2]
                     rank = (missing + changed, -len(wanted), name)
                     if place not in found or rank < found[place][0]:
@@ -99,11 +101,15 @@ class LicenceScanner:
                 best.append(notice)
         return sorted(best, key=lambda notice: notice[1:3])
 
-    def _notices(self, wanted: list[str], words: list[str]):
-        """(first word, end, missing, changed) where the words stand almost as in the template."""
-        rarest = min(wanted, key=lambda w: (words.count(w) or len(words) + 1, wanted.index(w)))
-        for at in (i for i, word in enumerate(words) if word == rarest):
-            first = max(0, at - wanted.index(rarest) - 2)
+    def _notices(self, wanted: list[str], words: list[str], places: dict[str, list[int]]):
+        """(first word, end, missing, changed) where the words stand almost as in the template.
+
+        Of any words of the template that are more than may be missing, each notice has at least
+        one, so it is enough to look around the rarest of them.
+        """
+        rarest = sorted(range(len(wanted)), key=lambda i: len(places.get(wanted[i], ())))
+        anchors = rarest[:int(self.most_missing * len(wanted)) + 1]
+        for first in sorted({max(0, at - i - 2) for i in anchors for at in places.get(wanted[i], ())}):
             there = words[first:first + len(wanted) + 4]
             same = [m for m in SequenceMatcher(None, wanted, there, autojunk=False).get_matching_blocks() if m.size]
             missing = len(wanted) - sum(m.size for m in same)
@@ -112,19 +118,17 @@ class LicenceScanner:
                 yield first + begin, first + end, missing, end - begin - sum(m.size for m in same)
 
 
-def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, most_missing: float = 0.1,
-                  ranked: int = 5) -> DataFrame:
+def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, most_missing: float = 0.1) -> DataFrame:
     """`docs` with `licences`, an array of the licence notices in `text` in order of place.
 
     Each has the licence, start and end in characters from 0, the share of the block's compressed
     size that the template saved, how many words of the notice are missing and how many others stand
-    between them. The `ranked` templates that save most are compared with a block; up to
-    `most_missing` of a notice's words may be missing. Texts are read whole. Null and empty texts have no
+    between them. Up to `most_missing` of a notice's words may be missing. Texts are read whole. Null and empty texts have no
     notice, repeated rows give the same again, and a column named licences is replaced.
     """
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:
-        scanner = LicenceScanner(templates, most_missing, ranked)
+        scanner = LicenceScanner(templates, most_missing)
         names = ("licence", "start", "end", "saved", "missing", "changed")
         return pd.Series([[dict(zip(names, notice)) for notice in scanner.scan(text)] for text in texts], dtype=object)
 
