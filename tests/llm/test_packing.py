@@ -25,9 +25,12 @@ def check_layout(pieces, window):
     return len(sequences)
 
 
-def test_pieces_restore_every_document(docs):
+def test_pieces_restore_every_document(spark, docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made up for the test: texts that spell out a token of the vocabulary
+    spelt = [(10**6, "one <|endoftext|> two<|endoftext|>\n<|endoftext", "en", "s", 0), (10**6 + 1, "<|endoftext|>", "en", "s", 0)]
+    docs = docs.unionByName(spark.createDataFrame(spelt, docs.schema))
     pieces = pack_documents(docs, window=256).collect()
     sequences = check_layout(pieces, 256)
     parts = defaultdict(list)

@@ -10,6 +10,7 @@ partition in blocks of bounded size, so nothing is shuffled and a lost task is s
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -32,10 +33,18 @@ BLOCK_TOKENS = 8_000_000
 
 
 def byte_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level encoding whose merge ranks `ranks_file` lists; no string is special."""
+    """The byte-level encoding whose merge ranks `ranks_file` lists.
+
+    Strings that are one token wherever they stand in a text are the added tokens of the JSON
+    tokenizer of the same name beside it; without that file there are none.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special, tokenizer_file = {}, os.path.splitext(ranks_file)[0] + ".json"
+    if os.path.exists(tokenizer_file):
+        with open(tokenizer_file, encoding="utf-8") as tokenizer:
+            special = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenWindows:
@@ -106,7 +115,7 @@ def _pieces(batches: Iterator[pd.DataFrame], ranks_file: str, window: int, end_i
         whole = []
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
             doc_id = None if pd.isna(doc_id) else int(doc_id)
-            ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
             cut = len(ids) - len(ids) % window
             for start in range(0, cut, window):
                 whole.append((doc_id, start, window, ids[start:start + window].tobytes(), len(ids), sequence, 0))
