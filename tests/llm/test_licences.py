@@ -32,6 +32,17 @@ def test_a_changed_copy_beside_an_exact_one_is_found():
         assert [(notice[0], notice[4]) for notice in found] == [("MPL-2.0", 0), ("MPL-2.0", 1)]
 
 
+def test_licences_of_one_family_are_told_apart():
+    scanner = LicenceScanner(TEMPLATES, 0.1)
+    lesser = TEMPLATES["LGPL-2.1-or-later"][0].replace("This program", "This library")
+    assert [notice[0] for notice in scanner.scan(lesser)] == ["LGPL-2.1-or-later"]
+    assert scanner.scan(TEMPLATES["GPL-3.0-or-later"][0].replace("version 3", "version 7")) == []
+    for licence in ("BSD-2-Clause", "BSD-3-Clause"):
+        numbered = TEMPLATES[licence][0].replace("Redistributions of", "1. Redistributions of").replace(
+            "Redistributions in", "2. Redistributions in").replace("Neither", "3. Neither")
+        assert [notice[0] for notice in scanner.scan(numbered)] == [licence]
+
+
 def test_odd_rows(docs, no_docs):
     many = with_repeats_and_null_ids(docs)
     assert find_licences(many).filter("size(licences) > 0").count() == 0

@@ -17,6 +17,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+       "the following conditions are met")
+BSD_CLAUSES = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+               "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list "
+               "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+               "distribution.")
+GNU = [("GPL", "General Public", "2.0", "2"), ("GPL", "General Public", "3.0", "3"),
+       ("LGPL", "Library General Public", "2.0", "2"), ("LGPL", "Lesser General Public", "2.1", "2.1"),
+       ("LGPL", "Lesser General Public", "3.0", "3"),
+       ("AGPL", "Affero General Public", "3.0", "3")]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 # Public licence notices by SPDX identifier; a licence may have several usual wordings.
 TEMPLATES = {
     "Apache-2.0": [
@@ -27,24 +41,28 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-3.0-or-later": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."],
+    "BSD": [BSD],  # no clause follows that tells which
+    "BSD-2-Clause": [f"{BSD}: {BSD_CLAUSES} This software is provided by the copyright holders and contributors \"as is\""],
+    "BSD-3-Clause": [f"{BSD}: {BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software"],
+    **{f"{name}-{version}-only": [f"This work is licensed under the GNU {title} License, version {number}."]
+       for name, title, version, number in GNU},
+    **{f"{name}-{version}-or-later": [
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+        f"License as published by the Free Software Foundation, either version {number} of the License, or (at your "
+        "option) any later version."] for name, title, version, number in GNU},
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    **{f"CC-{short}-4.0": [
+        f"Licensed under CC {short} 4.0.",
+        f"This work is licensed under a Creative Commons {title} 4.0 International License."]
+       for short, title in CREATIVE_COMMONS.items()},
 }
 CUE = re.compile(r"licen[cs]e|redistribut|permission is hereby", re.IGNORECASE)
 WORD = re.compile(r"[A-Za-z0-9.+-]*[A-Za-z0-9]")
+# Words that tell licences apart: none of a notice's may be missing, and no variant's may be added.
+VARIANT = r"lesser|affero|nc|nd|sa|noncommercial|noderivatives|noderivs|sharealike"
+TELLING = re.compile(rf"v?[0-9][0-9.]*|apache|mit|mozilla|gnu|library|later|neither|by-.*|attribution.*|{VARIANT}")
+VARIANT = re.compile(VARIANT)
 FOUND = "array<struct<licence:string,start:int,end:int,saved:double,missing:int,changed:int>>"
 BLOCK = 1000  # characters around a cue that are looked at together
 
@@ -92,7 +110,7 @@ class LicenceScanner:
                     continue
                 for at, to, missing, changed in self._notices(wanted, [w for w, _, _ in words], places):
                     place = start + words[at][1], start + words[to - 1][2]
-                    rank = (missing + changed, -len(wanted), name)
+                    rank = (missing + changed - len(wanted), name)
                     if place not in found or rank < found[place][0]:
                         found[place] = rank, (name, *place, gain / alone, missing, changed)
         best: list[tuple] = []
@@ -107,14 +125,19 @@ class LicenceScanner:
         Of any words of the template that are more than may be missing, each notice has at least
         one, so it is enough to look around the rarest of them.
         """
+        slack = 2 + len(wanted) // 20
         rarest = sorted(range(len(wanted)), key=lambda i: len(places.get(wanted[i], ())))
         anchors = rarest[:int(self.most_missing * len(wanted)) + 1]
-        for first in sorted({max(0, at - i - 2) for i in anchors for at in places.get(wanted[i], ())}):
-            there = words[first:first + len(wanted) + 4]
+        for first in sorted({max(0, at - i - slack) for i in anchors for at in places.get(wanted[i], ())}):
+            there = words[first:first + len(wanted) + 2 * slack]
             same = [m for m in SequenceMatcher(None, wanted, there, autojunk=False).get_matching_blocks() if m.size]
             missing = len(wanted) - sum(m.size for m in same)
             if same and missing <= self.most_missing * len(wanted):
                 begin, end = same[0].b, same[-1].b + same[-1].size
+                lost = set(range(len(wanted))).difference(*(range(m.a, m.a + m.size) for m in same))
+                others = set(range(begin, end)).difference(*(range(m.b, m.b + m.size) for m in same))
+                if any(TELLING.fullmatch(wanted[i]) for i in lost) or any(VARIANT.fullmatch(there[i]) for i in others):
+                    continue
                 yield first + begin, first + end, missing, end - begin - sum(m.size for m in same)
 
 
@@ -123,8 +146,8 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
 
     Each has the licence, start and end in characters from 0, the share of the block's compressed
     size that the template saved, how many words of the notice are missing and how many others stand
-    between them. Up to `most_missing` of a notice's words may be missing. Texts are read whole. Null and empty texts have no
-    notice, repeated rows give the same again, and a column named licences is replaced.
+    between them. Up to `most_missing` of a notice's words may be missing, but none that tells licences apart.
+    Texts are read whole. Null and empty texts have no notice, repeated rows give the same again, and a column named licences is replaced.
     """
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:
