@@ -11,10 +11,3 @@ def docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
-
-
-def with_repeats_and_null_ids(docs):
-    """The rows twice, once more with null ids, and with a column that clashes with results."""
-    from pyspark.sql import functions as F
-    more = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
-    return docs.unionByName(docs).unionByName(more).withColumn("score", F.lit("x")).withColumn("Shard", F.lit(1))

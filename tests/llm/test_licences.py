@@ -1,4 +1,4 @@
-from conftest import with_repeats_and_null_ids
+from corpus import with_repeats_and_null_ids
 from trellis.llm.licences import TEMPLATES, LicenceScanner, find_licences
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import with_repeats_and_null_ids
+from corpus import with_repeats_and_null_ids
 from trellis.llm.decontamination import find_benchmark_passages
 from trellis.llm.personal_data import estimate_reliability, find_personal_data
 from trellis.llm.quality_rules import apply_quality_rules

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import with_repeats_and_null_ids
+from corpus import with_repeats_and_null_ids
 from trellis.llm.packing import best_fit_decreasing, pack_documents
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")

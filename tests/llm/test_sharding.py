@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import with_repeats_and_null_ids
+from corpus import with_repeats_and_null_ids
 from trellis.llm.sharding import permute, row_number_at, shard_rows
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from conftest import with_repeats_and_null_ids
+from corpus import with_repeats_and_null_ids
 from trellis.llm import simhash
 from trellis.llm.simhash import block_masks, connecting_links, fingerprint, fingerprint_links, near_duplicates
 

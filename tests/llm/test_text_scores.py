@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from conftest import with_repeats_and_null_ids
+from corpus import with_repeats_and_null_ids
 from trellis.llm.quality import FEATURES, QualityModel, fit_quality, score_quality
 from trellis.llm.toxicity import fit_toxicity, score_toxicity
 
