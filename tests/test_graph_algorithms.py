@@ -11,7 +11,7 @@ from trellis.operators.paths import (
     NegativeCycleError, hop_limited_distances, negative_cycle_flags, shortest_distances)
 from trellis.operators.spanning import canonical_edges, classify_edges, minimum_spanning_forest
 
-from conftest import rows_of
+from comparing import rows_of
 
 SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -170,7 +170,9 @@ def test_ring_golden_and_leaders(spark):
     assert edges == {(8, 6), (6, 11), (11, 7), (7, 8), (-9, -9), (-4, -6), (-6, -4)}
     leaders = {r["id"]: r["leader"] for r in component_leaders(ring_edges(slots)).collect()}
     assert leaders == {8: 11, 6: 11, 11: 11, 7: 11, -9: -9, -4: -4, -6: -4}
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     spread = {(r["src"], r["dst"]) for r in ring_edges(slots, max_window_rows=0).collect()}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert spread == edges
 
 

@@ -27,6 +27,7 @@ def test_no_partition_holds_a_hub(spark):
 
 
 def test_results_over_a_hub(spark):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     edges = star(spark)
     ranks = {r["id"]: r["rank"] for r in pagerank(edges, iterations=1).filter("id < 3").collect()}
     n = SPOKES + 1
@@ -35,7 +36,7 @@ def test_results_over_a_hub(spark):
     assert abs(ranks[1] - (0.85 * (SPOKES // 9 / n + dangling / n) + 0.15 / n)) < 1e-12
     far = shortest_distances(edges.withColumn("weight", F.col("dst") % 7), HUB)
     assert far.filter("id <> 1 and (dist <> id % 7 or hops <> 1)").count() == 0 and far.count() == n
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_path_tree_leads_back_to_the_source(spark):

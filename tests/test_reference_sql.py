@@ -5,7 +5,7 @@ import pytest
 from trellis.plans import networks, reference_sql, reference_sql_names, rings, social, votes, web
 from trellis.streaming import jobs as streams
 
-from conftest import duck_rows, rows_of
+from comparing import duck_rows, rows_of
 
 MODULES = (social, web, networks, rings, votes, streams)
 

@@ -14,7 +14,7 @@ from trellis.streaming import source as stream_source
 from trellis.streaming.jobs import (
     friend_edge_stream, ingest_edge_line_stream, link_count_stream, resolve_vote_stream)
 
-from conftest import rows_of
+from comparing import rows_of
 
 
 def split_into_files(df, folder, parts):

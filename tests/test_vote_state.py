@@ -6,7 +6,7 @@ from collections import Counter
 
 from trellis.operators.votes import ballot_support, decide_proven, proven_values
 
-from conftest import rows_of
+from comparing import rows_of
 
 
 def plain_resolve(rows, n_voters, default):

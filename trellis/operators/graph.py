@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.operators.iterate import materialize
+
 
 def vertices(edges: DataFrame, src: str = "src", dst: str = "dst",
              extra: DataFrame | None = None) -> DataFrame:
@@ -66,13 +67,10 @@ def sequence_numbers(df: DataFrame, order: list[str], name: str = "seq") -> Data
     The rows are range-partitioned and sorted by `order` (a distributed sort, so no
     group of equal leading keys has to fit in one task), numbered within each
     partition by monotonically_increasing_id and shifted by the row counts of the
-    partitions before. The sorted rows are persisted so that the counts and the
-    numbering read the same partition layout; recomputing a lost cached block
-    reproduces it, because the range bounds belong to the planned exchange and the
-    sort within a partition follows `order`, which must be a total order.
+    partitions before. The sorted rows are checkpointed, so that the counts and the
+    numbering read the same partition layout and nothing stays cached.
     """
-    sorted_rows = (df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+    sorted_rows = materialize(df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mono"), 33)
     counts = (sorted_rows.groupBy(part.alias("_part"))
               .agg(F.count("*").alias("_n"), F.min("_mono").alias("_first")))
