@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from trellis.llm.decontamination import find_benchmark_passages
 from trellis.llm.labels import held_out, labelled_texts
+from trellis.llm.language import fit_languages, identify_languages
 from trellis.llm.licences import find_licences
 from trellis.llm.line_dedup import drop_repeated_lines
 from trellis.llm.packing import pack_documents
 from trellis.llm.personal_data import KINDS, find_personal_data
 from trellis.llm.quality import QualityModel, fit_quality, score_quality
 from trellis.llm.quality_rules import apply_quality_rules
+from trellis.llm.resampling import resample_documents
 from trellis.llm.sharding import shard_rows
 from trellis.llm.simhash import near_duplicates
 from trellis.llm.toxicity import fit_toxicity, score_toxicity
@@ -107,3 +109,15 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices of every document, with their places and how exactly they are worded."""
     return find_licences(read_table(spark, folder, "documents")).select(
         "doc_id", F.size("licences").cast("bigint").alias("n_notices"), "licences")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of a tenth towards the benchmark's wording."""
+    return resample_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from all documents but a held-out quarter."""
+    docs, out = read_table(spark, folder, "documents"), held_out(4, 2)
+    return identify_languages(docs, fit_languages(docs.filter(~out))).select(
+        "doc_id", out.alias("held_out"), "lang_pred", "score")
