@@ -7,8 +7,8 @@ of any cycle, and equal weights need no special care.
 
 Each round every component picks its least outgoing edge. Following the picks from
 component to component, edges only get smaller, so every merged group has exactly
-one edge picked from both sides; the group is rooted at the larger label of that
-pair, and pointer doubling carries the root to every member in O(log depth) joins.
+one edge picked from both sides; the group is rooted at the component that holds that
+edge's dst, and pointer doubling carries the root to every member in O(log depth) joins.
 The edge table carries component labels, is relabelled through the small
 component-to-root map and loses its internal edges every round, so it shrinks while
 the number of components at least halves.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
 from trellis.operators.iterate import RoundState, broadcast_if, materialize
+from trellis.operators.trees import cheapest_replacements, root_trees
 
 
 def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -34,14 +35,17 @@ def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def _lightest_leaving(labelled: DataFrame) -> DataFrame:
-    """(component, other, weight, src, dst) from (ca, cb, weight, src, dst) with ca != cb."""
+    """(component, other, has_dst, weight, src, dst) from (ca, cb, weight, src, dst) with ca != cb.
+
+    `has_dst` tells whether `component`, not `other`, holds the edge's dst.
+    """
     sides = F.explode(F.array(
-        F.struct(F.col("ca").alias("component"), F.col("cb").alias("other")),
-        F.struct(F.col("cb").alias("component"), F.col("ca").alias("other"))))
+        F.struct(F.col("ca").alias("component"), F.col("cb").alias("other"), F.lit(False).alias("has_dst")),
+        F.struct(F.col("cb").alias("component"), F.col("ca").alias("other"), F.lit(True).alias("has_dst"))))
     picks = (labelled.select(sides.alias("side"), "weight", "src", "dst")
              .groupBy(F.col("side.component").alias("component"))
-             .agg(F.min(F.struct("weight", "src", "dst", F.col("side.other").alias("other"))).alias("e")))
-    return picks.select("component", "e.other", "e.weight", "e.src", "e.dst")
+             .agg(F.min(F.struct("weight", "src", "dst", "side.other", "side.has_dst")).alias("e")))
+    return picks.select("component", "e.other", "e.has_dst", "e.weight", "e.src", "e.dst")
 
 
 def min_outgoing_edges(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -62,18 +66,20 @@ def min_outgoing_edges(edges: DataFrame, labels: DataFrame | None = None) -> Dat
 
 
 def _jump(pointers: DataFrame, n: int) -> DataFrame:
-    hop = broadcast_if(pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next")), n)
-    return pointers.join(hop, "ptr").select("component", F.col("next").alias("ptr"))
+    hop = broadcast_if(pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next"),
+                                       F.col("depth").alias("more")), n)
+    return pointers.join(hop, "ptr").select("component", F.col("next").alias("ptr"),
+                                            (F.col("depth") + F.col("more")).alias("depth"))
 
 
 def _roots(picks: DataFrame, n: int) -> DataFrame:
-    """(component, root) for the pointer forest component -> other of one round's picks."""
-    pointers = picks.select("component", F.col("other").alias("ptr"))
+    """(component, root, depth) for the pointer forest component -> other of one round's picks."""
+    pointers = picks.select("component", F.col("other").alias("ptr"), "has_dst")
     back = pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("back"))
+    is_root = (F.col("back") == F.col("component")) & F.col("has_dst")
     rooted = (pointers.join(broadcast_if(back, n), "ptr", "left")
-              .select("component", F.when((F.col("back") == F.col("component")) &
-                                          (F.col("component") > F.col("ptr")), F.col("component"))
-                      .otherwise(F.col("ptr")).alias("ptr")))
+              .select("component", F.when(is_root, F.col("component")).otherwise(F.col("ptr")).alias("ptr"),
+                      F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth")))
     # each step is checkpointed, so the next plan starts from a plain scan instead of
     # nesting every earlier step's cached plan
     current = materialize(rooted)
@@ -81,26 +87,34 @@ def _roots(picks: DataFrame, n: int) -> DataFrame:
         # three doublings per action: stop once the third leaves every pointer in place
         four = _jump(_jump(current, n), n)
         eight = _jump(four, n).withColumnRenamed("ptr", "ptr8").join(
-            four.withColumnRenamed("ptr", "ptr4"), "component")
-        jumped = materialize(eight.select("component", F.col("ptr8").alias("ptr"),
+            four.select("component", F.col("ptr").alias("ptr4")), "component")
+        jumped = materialize(eight.select("component", F.col("ptr8").alias("ptr"), "depth",
                                           (F.col("ptr8") != F.col("ptr4")).alias("moved")))
         moved = jumped.filter("moved").count()
         current = jumped.drop("moved")
         if moved == 0:
             break
-    return current.select("component", F.col("ptr").alias("root"))
+    return current.select("component", F.col("ptr").alias("root"), "depth")
 
 
-def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
-    """(src, dst, weight) of the minimum spanning forest of canonical edges."""
+def merge_rounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The minimum spanning forest of canonical edges (src, dst, weight), and how it grew: (round, root, depth).
+
+    There is a row for each group of components that one round merges: the component it is rooted at,
+    called by a vertex in it, and how many picked edges its farthest component is away from that.
+    """
+    spark = edges.sparkSession
     labelled = edges.select(F.col("src").alias("ca"), F.col("dst").alias("cb"), "weight", "src", "dst")
     n = endpoint_vertices(edges.select("src", "dst")).count()
     state = RoundState(labelled, interval=1)
     chosen: list[DataFrame] = []
+    merges = spark.createDataFrame([], "round int, root bigint, depth bigint")
     while not state.df.isEmpty():
         picks = _lightest_leaving(state.df).persist(StorageLevel.MEMORY_AND_DISK)
         chosen.append(picks)
         roots = _roots(picks, n)
+        merges = merges.unionByName(roots.groupBy("root").agg(F.max("depth").alias("depth"))
+                                    .withColumn("round", F.lit(len(chosen))))
         ra = roots.select(F.col("component").alias("ca"), F.col("root").alias("ra"))
         rb = roots.select(F.col("component").alias("cb"), F.col("root").alias("rb"))
         relabelled = (state.df.join(broadcast_if(ra, n), "ca", "left").join(broadcast_if(rb, n), "cb", "left")
@@ -109,15 +123,52 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
                       .filter(F.col("ca") != F.col("cb")))
         state.advance(relabelled)
         state.settle()
-    if not chosen:
-        return edges.sparkSession.createDataFrame([], "src bigint, dst bigint, weight bigint")
-    forest = chosen[0].select("src", "dst", "weight")
-    for part in chosen[1:]:
+    forest = spark.createDataFrame([], "src bigint, dst bigint, weight bigint")
+    for part in chosen:
         forest = forest.unionByName(part.select("src", "dst", "weight"))
     forest = materialize(forest.distinct())
     for part in chosen:
         part.unpersist()
-    return forest
+    return forest, merges
+
+
+def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
+    """(src, dst, weight) of the minimum spanning forest of canonical edges."""
+    return merge_rounds(edges)[0]
+
+
+def merge_effort(merges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """(component, vertices, rounds, doublings): what the spanning tree of each connected piece took.
+
+    `merges` comes from `merge_rounds`, `leaders` (id, leader) names the pieces. A round's merges run side by side,
+    so the deepest of a piece decides how many pointer doublings the round needs for it.
+    """
+    # ceil(log2(depth)) is the number of binary digits of depth - 1
+    digits = F.when(F.col("depth") > 1, F.length(F.bin(F.col("depth") - 1))).otherwise(0)
+    rounds = (merges.join(leaders.select(F.col("id").alias("root"), "leader"), "root")
+              .groupBy("leader", "round").agg(F.max(digits).alias("doublings"))
+              .groupBy(F.col("leader").alias("component"))
+              .agg(F.count("*").alias("rounds"), F.sum("doublings").alias("doublings")))
+    sizes = leaders.groupBy(F.col("leader").alias("component")).agg(F.count("*").alias("vertices"))
+    return sizes.join(rounds, "component", "left").select(
+        "component", "vertices", F.coalesce("rounds", F.lit(0)).cast("bigint").alias("rounds"),
+        F.coalesce("doublings", F.lit(0)).cast("bigint").alias("doublings"))
+
+
+def forest_backups(edges: DataFrame, forest: DataFrame, leaders: DataFrame) -> DataFrame:
+    """(src, dst, weight, cut_off, backup_src, backup_dst, backup_weight) for every forest edge.
+
+    If the edge fails, `cut_off` vertices are in the smaller part of its tree, and the backup is the least of the
+    other canonical `edges` that joins both parts; null if none does. `leaders` (id, leader) names the pieces.
+    """
+    tree = root_trees(forest, leaders)
+    found = cheapest_replacements(tree, edges.join(forest.select("src", "dst"), ["src", "dst"], "left_anti"))
+    sizes = leaders.groupBy("leader").agg(F.count("*").alias("vertices"))
+    ends = (tree.join(sizes, "leader").join(found, "id", "left")
+            .select(F.least("id", "parent").alias("src"), F.greatest("id", "parent").alias("dst"),
+                    F.least("below", F.col("vertices") - F.col("below")).alias("cut_off"), "edge"))
+    return forest.join(ends, ["src", "dst"]).select(
+        "src", "dst", "weight", "cut_off", *[F.col(f"edge.{c}").alias(f"backup_{c}") for c in ("src", "dst", "weight")])
 
 
 def classify_edges(edges: DataFrame, forest: DataFrame) -> DataFrame:

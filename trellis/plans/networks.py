@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
 from trellis.operators.graph import symmetrize, vertices
+from trellis.operators.iterate import materialize
 from trellis.operators import paths
 from trellis.operators import spanning as sp
 from trellis.session import scratch_path
@@ -18,6 +19,7 @@ ARC_SOURCE = 1
 LINE_SOURCE = 2
 MAX_HOPS = 6
 GROUPS = 25
+LANDMARKS = 16
 
 
 def _arcs(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +48,29 @@ def negative_cycle_check(spark: SparkSession, folder: str) -> DataFrame:
                                  "reachable_negative boolean, any_negative boolean")
 
 
+def landmark_distance_job(spark: SparkSession, folder: str, output: str | None = None,
+                          landmarks: DataFrame | None = None) -> DataFrame:
+    """Least weights from and to each of `landmarks` (id), by default the LANDMARKS nodes with the most arcs.
+
+    Fails, writing nothing, if a landmark can reach a negative cycle or be reached from one.
+    """
+    output = output or scratch_path(spark, "landmark-distances")
+    arcs = _arcs(spark, folder)
+    if landmarks is None:
+        ends = F.explode(F.array_distinct(F.array("src", "dst"))).alias("id")
+        landmarks = arcs.select(ends).groupBy("id").count().orderBy(F.desc("count"), "id").limit(LANDMARKS)
+    landmarks = materialize(landmarks.select("id").distinct())
+    away = paths.landmark_distances(arcs, landmarks).withColumnRenamed("dist", "dist_from")
+    flipped = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    back = paths.landmark_distances(flipped, landmarks).withColumnRenamed("dist", "dist_to")
+    # a row for every node and landmark is the job's result, and landmarks are few
+    every = vertices(arcs, extra=landmarks).withColumn("landmark", F.explode(
+        F.lit([r["id"] for r in landmarks.collect()]).cast("array<bigint>")))
+    write_table(every.join(away, ["landmark", "id"], "left").join(back, ["landmark", "id"], "left")
+                .select("landmark", "id", "dist_from", "dist_to"), output)
+    return spark.read.parquet(output)
+
+
 def distance_rounds(spark: SparkSession, folder: str) -> DataFrame:
     dist = paths.shortest_distances(_arcs(spark, folder), ARC_SOURCE).filter(F.col("dist").isNotNull())
     return dist.agg(F.count("*").alias("reached"), F.max("hops").cast("bigint").alias("rounds"),
@@ -177,3 +202,18 @@ def cable_component_leaders(spark: SparkSession, folder: str) -> DataFrame:
 def forest_summary(spark: SparkSession, folder: str) -> DataFrame:
     forest = sp.minimum_spanning_forest(_canonical(spark, folder))
     return sp.forest_summary(forest, cable_component_leaders(spark, folder))
+
+
+def forest_diameter_bound(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge rounds and pointer doublings that the spanning tree of every cable piece takes."""
+    _, merges = sp.merge_rounds(_canonical(spark, folder))
+    return sp.merge_effort(merges, cable_component_leaders(spark, folder))
+
+
+def cable_backup_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The backup table of the cable network: what each forest edge's failure cuts off, and its cheapest stand-in."""
+    output = output or scratch_path(spark, "cable-backups")
+    edges = _canonical(spark, folder)
+    forest = sp.minimum_spanning_forest(edges)
+    write_table(sp.forest_backups(edges, forest, cable_component_leaders(spark, folder)), output)
+    return spark.read.parquet(output)

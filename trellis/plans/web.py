@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trellis.operators.components import component_leaders
 from trellis.operators.graph import adjacency, vertices
 from trellis.operators.pagerank import pagerank, pagerank_rounds, pagerank_trace as trace_rounds, rounds_to_converge
+from trellis.operators.strong import regions
 from trellis.session import scratch_path, stable_root
 from trellis.sinks.progress import last_finished_round, write_round
 from trellis.sinks.text import read_back_lines, vertex_value_lines, write_lines, write_table
@@ -129,6 +130,13 @@ def page_link_components(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("page"), "leader", F.col("is_leader"))
 
 
+def web_structure_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Where every page lies: in the strongly connected core of the web, before it, behind it or beside it."""
+    output = output or scratch_path(spark, "web-structure")
+    write_table(regions(_edges(spark, folder)).withColumnRenamed("id", "page"), output)
+    return spark.read.parquet(output)
+
+
 def link_pagerank_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Standard PageRank of every crawled page, stored as a table."""
     output = output or scratch_path(spark, "link-pagerank")
