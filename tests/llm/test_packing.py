@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from corpus import with_repeats_and_null_ids
-from trellis.llm.packing import best_fit_decreasing, pack_documents
+from trellis.llm.packing import TextEncoder, best_fit_decreasing, pack_documents
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 
@@ -46,6 +46,15 @@ def test_pieces_restore_every_document(spark, docs):
     assert total / (256 * sequences) > 0.9
 
 
+def test_very_long_runs_of_blanks():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = TextEncoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (f"a{' ' * 2_000_000}b", "\n" * 2_000_000, f"{' ' * 99_999}b c"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_small_blocks_repeats_and_null_ids(docs, no_docs):
     many = with_repeats_and_null_ids(docs)
     pieces = pack_documents(many, window=64, block_tokens=500).collect()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
@@ -32,19 +34,31 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK_TOKENS = 8_000_000
 
 
-def byte_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level encoding whose merge ranks `ranks_file` lists.
+# The fast encoder's stack overflows on much longer runs of white space than this.
+LONG_BLANK = re.compile(r"\s{100000}")
+
+
+class TextEncoder:
+    """Token ids by the byte-level vocabulary whose merge ranks `ranks_file` lists.
 
     Strings that are one token wherever they stand in a text are the added tokens of the JSON
-    tokenizer of the same name beside it; without that file there are none.
+    tokenizer of the same name beside it; without that file there are none. That slower tokenizer also
+    encodes the texts with very long runs of white space, which need the file.
     """
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    special, tokenizer_file = {}, os.path.splitext(ranks_file)[0] + ".json"
-    if os.path.exists(tokenizer_file):
-        with open(tokenizer_file, encoding="utf-8") as tokenizer:
-            special = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, ranks_file: str):
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special, self.json_file = {}, os.path.splitext(ranks_file)[0] + ".json"
+        if os.path.exists(self.json_file):
+            with open(self.json_file, encoding="utf-8") as tokenizer:
+                special = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        if LONG_BLANK.search(text):
+            return np.array(Tokenizer.from_file(self.json_file).encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, allowed_special="all")
 
 
 class OpenWindows:
@@ -97,7 +111,7 @@ def best_fit_decreasing(lengths: list[int], window: int) -> tuple[list[tuple[int
 
 def _pieces(batches: Iterator[pd.DataFrame], ranks_file: str, window: int, end_id: int,
             block_tokens: int) -> Iterator[pd.DataFrame]:
-    encoding = byte_encoding(ranks_file)
+    encoder = TextEncoder(ranks_file)
     sequence = TaskContext.get().partitionId() << 33
     columns = [part.split()[0] for part in PIECES.split(", ")]
     rest, held = [], 0
@@ -115,7 +129,7 @@ def _pieces(batches: Iterator[pd.DataFrame], ranks_file: str, window: int, end_i
         whole = []
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
             doc_id = None if pd.isna(doc_id) else int(doc_id)
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(encoder.encode(text or ""), end_id).astype("<u4")
             cut = len(ids) - len(ids) % window
             for start in range(0, cut, window):
                 whole.append((doc_id, start, window, ids[start:start + window].tobytes(), len(ids), sequence, 0))
