@@ -76,3 +76,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """A reliable, eager checkpoint of `df`."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def steady_union(*parts: DataFrame) -> DataFrame:
+    """All rows of `parts` in a session's usual number of partitions.
+
+    A plain union adds up the partitions, which multiply when each round joins its result to the last one's.
+    """
+    spark, df = parts[0].sparkSession, parts[0]
+    for part in parts[1:]:
+        df = df.unionByName(part)
+    return df.coalesce(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))

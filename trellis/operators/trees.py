@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import ring_edges, symmetrize
-from trellis.operators.iterate import broadcast_if, materialize
+from trellis.operators.iterate import broadcast_if, materialize, steady_union
 
 
 def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
         moved = (steps.filter("to_a IS NOT NULL").join(broadcast_if(ahead, size), ["to_a", "to_b"])
                  .select("a", "b", F.col("next_a").alias("to_a"), F.col("next_b").alias("to_b"),
                          (F.col("left") + F.col("more")).alias("left")))
-        steps = materialize(moved.unionByName(steps.filter("to_a IS NULL")))
+        steps = materialize(steady_union(moved, steps.filter("to_a IS NULL")))
     down = F.max(F.struct("left", F.col("b").alias("id"), F.col("a").alias("parent"))).alias("down")
     pairs = steps.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(down, F.min("left").alias("up"))
     tree = pairs.select("down.id", "down.parent", (-F.col("down.left")).alias("enter"), (-F.col("up")).alias("leave"),
@@ -91,7 +91,7 @@ def cheapest_replacements(tree: DataFrame, others: DataFrame) -> DataFrame:
     found = covered[0] if covered else None
     for (lift, rows), shorter in zip(reversed(lifts[:-1]), covered[1:]):
         upper = found.join(broadcast_if(lift.select("id", "above"), rows), "id").select(F.col("above").alias("id"), "edge")
-        found = materialize(_least(found.unionByName(upper).unionByName(shorter)))
+        found = materialize(_least(steady_union(found, upper, shorter)))
     last = climbers.select("id", "edge")  # the edge below the vertex where both sides of the path meet
     return _least(found.unionByName(last) if found else last)
 
