@@ -1,5 +1,6 @@
 """The DataFrame-only operators against plain Python versions of their rules."""
 
+import random
 import re
 from collections import Counter
 
@@ -105,6 +106,36 @@ def test_personal_data(spark, no_docs):
     assert find_personal_data(no_docs).count() == 0
 
 
+BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+        "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def counts_as(kind, match):
+    number = [int(c) for c in match if c.isdigit()]
+    if kind == "ip":
+        return max(map(int, match.split("."))) <= 255
+    if kind == "card":
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(number))]
+        return 16 <= len(number) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 8 <= len(number) <= 15
+
+
+def test_many_numbers_and_neighbours(spark):
+    # numbers made up for the test
+    rng = random.Random(3)
+    parts = ["4111 1111 1111 1111", "5500005555555559", "+49 30 123456", "+1 (2) 3", "10.0.0.1", "10.0.0.256", "a@b.c", "é", "\n", "12-3", "x"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "", ".", "-", ", "]) for _ in range(rng.randrange(300))) for _ in range(20)]
+    texts += [", ".join(f"{i * 7919 % 10**7:07d}" for i in range(20_000)), "call 212-736-5000 646-555-1234", "call 555-123-2222. 20 people"]
+    texts += [f"please call 555-{i:03d}-{2000 + i}" for i in range(100, 160)] + [f"order 55{i:03d}99 sent" for i in range(200)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    rows = {r.doc_id: r for r in found.collect()}
+    for i, text in enumerate(texts):
+        for kind, pattern in BASE.items():
+            assert [(s.start, s.end) for s in rows[i].base[kind]] == [
+                m.span() for m in re.finditer(pattern, text) if counts_as(kind, m[0])]
+    assert [[texts[i][s.start:s.end] for s in rows[i].added] for i in (21, 22)] == [["212-736-5000", "646-555-1234"], ["555-123-2222"]]
+
+
 def test_reliability_follows_agreement():
     chance = estimate_reliability({0: 900, 7: 80, 3: 10, 4: 10})
     assert chance[7] > 0.95 > 0.5 > chance[0]

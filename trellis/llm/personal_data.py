@@ -33,8 +33,14 @@ PATTERNS = {
 }
 OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-NUMBER = r"(?<![0-9A-Za-z+.-])\(?[0-9](?:[\x20().-]{0,2}[0-9])++"
-PHONE_SHAPE = r"^(\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /.-]|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,5}$"
+BLOCK_MATCHES = 100
+
+# Digit groups as phone numbers are written: an area code, then one to three groups.
+SHAPE = (r"(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /.-]|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,5}"
+         r"|(?:\(0[0-9]{2,4}\) ?|0[0-9]{2,4}[ /-])[0-9]{5,8}")
+PHONE_SHAPE = rf"^(?:{SHAPE})$"
+# A number that is written like a phone number ends there; others go on over single signs.
+NUMBER = rf"(?<![0-9A-Za-z+.-])(?:(?:{SHAPE})(?![0-9])|\(?[0-9]++(?:(?:\) ?|[\x20.-])[0-9]++)*+)"
 PHONE_WORDS = r"(?i)(phone|phone number|call|tel|mobile|cell|fax|telefon|anruf|téléphone|appel|teléfono|llama)[^A-Za-z0-9]{0,3}$"
 # Dialling codes that are free to call or set aside for examples.
 DIALLING_CODES = ("800", "833", "844", "855", "866", "877", "888", "900", "555", "0800", "0900")
@@ -44,18 +50,31 @@ def spans(text: Column, pattern: str) -> Column:
     """Array of (start, end, match) of the leftmost matches that don't overlap, in characters from 0."""
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
 
-    def place(pieces):  # what lies before each match, and the match; the text after the last has none
+    def place(pieces, first):  # what lies before each match, and the match; the text after the last has none
         return F.aggregate(
-            pieces, F.struct(F.lit(0).alias("at"), none.alias("out")),
+            pieces, F.struct(first.alias("at"), none.alias("out")),
             lambda sofar, piece: F.when(piece["match"].isNull(), sofar).otherwise(let(
                 sofar["at"] + F.char_length(piece["before"]), lambda start: let(
                     start + F.char_length(piece["match"]), lambda end: F.struct(
                         end.alias("at"), F.array_append(sofar["out"], F.struct(
                             start.alias("start"), end.alias("end"), piece["match"].alias("match"))).alias("out"))))))["out"]
 
+    def place_blocks(blocks):
+        def length(block):
+            return F.aggregate(block, F.lit(0), lambda sum_, piece: sum_ + F.char_length(piece["before"])
+                               + F.coalesce(F.char_length(piece["match"]), F.lit(0)))
+        firsts = F.aggregate(
+            blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out")),
+            lambda sofar, block: F.struct((sofar["at"] + length(block)).alias("at"),
+                                          F.array_append(sofar["out"], sofar["at"]).alias("out")))["out"]
+        return F.flatten(F.zip_with(blocks, firsts, place))
+
+    def in_blocks(pieces):  # appending copies what is there, so arrays are kept short until the end
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK_MATCHES)), lambda i: F.slice(pieces, i, BLOCK_MATCHES))
+
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda before, match: F.struct(before.alias("before"), match.alias("match")))
-    return F.when(text.rlike(pattern), place(pieces)).otherwise(none)
+    return F.when(text.rlike(pattern), let(let(pieces, in_blocks), place_blocks)).otherwise(none)
 
 
 def digits(match: Column) -> Column:
@@ -70,22 +89,40 @@ def passes_luhn(number: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(number) - 1), F.lit(0), lambda sum_, i: sum_ + value(i)) % 10 == 0
 
 
+CHECKS = {
+    "email": lambda m: F.lit(True),
+    "ip": lambda m: m.rlike(OCTETS),
+    "card": lambda m: let(digits(m), lambda d: F.when(F.length(d).between(16, 19), passes_luhn(d)).otherwise(False)),
+    "phone": lambda m: F.length(digits(m)).between(8, 15),
+}
+
+
 def base_spans(text: Column) -> Column:
     """Struct of one array of spans for each kind."""
-    checks = {
-        "email": lambda m: F.lit(True),
-        "ip": lambda m: m.rlike(OCTETS),
-        "card": lambda m: let(digits(m), lambda d: F.when(F.length(d).between(16, 19), passes_luhn(d)).otherwise(False)),
-        "phone": lambda m: F.length(digits(m)).between(8, 15),
-    }
-
     def checked(kind):
-        return F.filter(spans(text, PATTERNS[kind]), lambda span: checks[kind](span["match"]))
+        return F.filter(spans(text, PATTERNS[kind]), lambda span: CHECKS[kind](span["match"]))
 
     return F.struct(*[checked(kind).alias(kind) for kind in KINDS])
 
 
-def candidates(text: Column, base: Column) -> Column:
+def without_base_spans(text: Column) -> Column:
+    """`text` with an x for every character that a pattern has already found."""
+    def crossed_out(text, kind):
+        def piece(before, match):
+            hidden = F.when(CHECKS[kind](match), F.repeat(F.lit("x"), F.char_length(match))).otherwise(match)
+            return F.concat(before, F.coalesce(hidden, F.lit("")))
+        pieces = F.zip_with(F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), piece)
+        return F.when(text.rlike(PATTERNS[kind]), F.array_join(pieces, "")).otherwise(text)
+
+    def hide(text, kind):
+        return let(text, lambda t: crossed_out(t, kind))
+
+    for kind in KINDS:
+        text = hide(text, kind)
+    return text
+
+
+def candidates(text: Column) -> Column:
     """Numbers of a phone's length outside the base spans: (start, end, votes, form).
 
     `votes` has a bit per labeler: shape 1, dialling code 2, context 4.
@@ -100,10 +137,8 @@ def candidates(text: Column, base: Column) -> Column:
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), votes.alias("votes"),
                         (F.length(number) * 6 + signs).alias("form"))
 
-    free = F.filter(spans(text, NUMBER), lambda span: F.length(digits(span["match"])).between(7, 15)
-                    & ~span["match"].rlike(r"^[0-9]+(\.[0-9]+)+$")
-                    & ~F.exists(F.flatten(F.array(*[base[kind] for kind in KINDS])),
-                                lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])))
+    free = F.filter(let(without_base_spans(text), lambda left: spans(left, NUMBER)), lambda span: F.length(digits(span["match"])).between(7, 15)
+                    & ~span["match"].rlike(r"^[0-9]+(\.[0-9]+)+$"))
     return F.transform(free, judged)
 
 
@@ -154,7 +189,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     judged = (docs.select(F.struct(*without_columns(docs, {"base", "added"})).alias("row"), text.alias("body"))
               .withColumn("base", base_spans(F.col("body")))
-              .withColumn("numbers", candidates(F.col("body"), F.col("base"))))
+              .withColumn("numbers", candidates(F.col("body"))))
     seen = judged.select(F.explode("numbers").alias("n")).groupBy("n.votes", "n.form").count().collect()
     odds, forms = train_span_classifier({(r["votes"], r["form"]): r["count"] for r in seen})
 
