@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from trellis.session import checkpoint_root
+from trellis.session import checkpoint_root, scratch_path
 
 
 # Per-vertex tables with at most this many rows (counted, never estimated) are
@@ -78,6 +78,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written to a new folder beside the checkpoints and read back.
+
+    A checkpoint carries along what the optimizer has inferred about its columns. In a loop of many
+    joins that multiplies until planning takes longer than the work; a table starts afresh.
+    """
+    path = scratch_path(df.sparkSession, "state")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def steady_union(*parts: DataFrame) -> DataFrame:
     """All rows of `parts` in a session's usual number of partitions.
 
