@@ -1,3 +1,5 @@
+import pytest
+
 from corpus import with_repeats_and_null_ids
 from trellis.llm.licences import TEMPLATES, LicenceScanner, find_licences
 
@@ -47,3 +49,15 @@ def test_odd_rows(docs, no_docs):
     many = with_repeats_and_null_ids(docs)
     assert find_licences(many).filter("size(licences) > 0").count() == 0
     assert find_licences(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("text, licence", [
+    ("This project is licensed under the MIT License.", "MIT"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("It uses the GNU General Public License v3.0 terms", "GPL-3.0"), ("Photos are licensed under CC BY-SA 3.0 here", "CC-BY-SA-3.0"),
+    ("// SPDX-License-Identifier: MIT\nint main() {}", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("A license to kill, and the MIT campus", None)])
+def test_everyday_wordings(text, licence):
+    found = [notice[0] for notice in LicenceScanner(TEMPLATES, 0.1).scan(text)]
+    assert found == ([licence] if licence else [])

@@ -1,9 +1,10 @@
 """Licence notices in documents, found by conditional compression.
 
 Text that repeats a licence notice compresses to little when the notice is given as a
-dictionary. Blocks of lines that mention licensing terms are compressed once alone and once with
+dictionary. Blocks of text that mention licensing terms are compressed once alone and once with
 each template as a raw Zstandard dictionary. The templates that save anything are then compared
 with the block word by word, and a licence counts only if nearly all of its notice's words stand there.
+Where several notices claim the same words, the one whose template saved most has them.
 """
 
 from __future__ import annotations
@@ -51,13 +52,27 @@ TEMPLATES = {
         f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
         f"License as published by the Free Software Foundation, either version {number} of the License, or (at your "
         "option) any later version."] for name, title, version, number in GNU},
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     **{f"CC-{short}-4.0": [
         f"Licensed under CC {short} 4.0.",
         f"This work is licensed under a Creative Commons {title} 4.0 International License."]
        for short, title in CREATIVE_COMMONS.items()},
 }
-CUE = re.compile(r"licen[cs]e|redistribut|permission is hereby", re.IGNORECASE)
+# How people name a licence in a sentence of their own.
+NAMES = {"MIT": ["licensed under the MIT License"], "ISC": ["licensed under the ISC License"], "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0"],
+         "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"],
+         "MPL-2.0": ["Mozilla Public License 2.0"],
+         **{f"{name}-{version}": [f"GNU {title} License v{version}", f"GNU {title} License v{number}"]
+            for name, title, version, number in GNU},
+         **{f"CC-{short}-{version}": [f"licensed under CC {short} {version}"] for short in CREATIVE_COMMONS for version in ("3.0", "4.0")}}
+for _name, _texts in NAMES.items():
+    TEMPLATES[_name] = [*TEMPLATES.get(_name, []), *_texts]
+for _name in list(TEMPLATES):
+    TEMPLATES[_name] = [*TEMPLATES[_name], f"SPDX-License-Identifier: {_name}"]
+# Notices are sought around these words.
+CUE = re.compile(r"licen[cs]e|redistribut|permission is hereby|hereby granted|\bCC[ -]BY", re.IGNORECASE)
 WORD = re.compile(r"[A-Za-z0-9.+-]*[A-Za-z0-9]")
 # Words that tell licences apart: none of a notice's may be missing, and no variant's may be added.
 VARIANT = r"lesser|affero|nc|nd|sa|noncommercial|noderivatives|noderivs|sharealike"
@@ -110,7 +125,7 @@ class LicenceScanner:
                     continue
                 for at, to, missing, changed in self._notices(wanted, [w for w, _, _ in words], places):
                     place = start + words[at][1], start + words[to - 1][2]
-                    rank = (missing + changed - len(wanted), name)
+                    rank = (-gain, missing + changed - len(wanted), name)
                     if place not in found or rank < found[place][0]:
                         found[place] = rank, (name, *place, gain / alone, missing, changed)
         best: list[tuple] = []
