@@ -1,17 +1,19 @@
 """Toxicity by two language models, one of toxic and one of ordinary text.
 
-The models' expressions are words and pairs of neighbouring words. Each class counts in how
-many of its documents an expression occurs, so that one document's repetitions count once. The
-probabilities are Kneser-Ney's: every count is discounted, and what that frees goes to the
-expressions by their counts in both classes together. An expression that either class has
-rarely seen thus gets nearly the same probability from both and says little.
-
-A document is judged by the difference of its two log-likelihoods per expression, in the
-stretches of text where that is highest: an insult counts wherever it lies in a long text.
-
-Expressions are hashed to `CELLS` cells, so the counts of a corpus of any size fit into one table
-that every task can hold. With far more than CELLS different expressions in the labelled
-texts, rare ones share cells and lose weight.
+The models are Kneser-Ney's: a word's probability after the word before it backs off to its
+probability alone, and that to the counts of both classes together. Each class counts in how
+many of its documents an expression (a word or a pair of neighbours) occurs, so that one document's
+repetitions count once. Of what a class has counted, the share that the common counts foretell
+and a discount of `DISCOUNT` standard deviations are taken off. Only the rest sets the class apart:
+
+    P(expression | class) ~ common share + discounted surplus of the class / size of the class
+
+An expression that is rare, or as usual in both classes, thus gets one probability from both. A
+text is judged by the difference of its two log-likelihoods divided by its number of words.
+
+The counts are a table with one row for each expression, however many there are. The expressions that
+set a class apart are joined with those of the texts; a bit table of fixed size, which
+every task holds, leaves out most of the others beforehand.
 """
 
 from __future__ import annotations
@@ -22,49 +24,134 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CELL_BITS = 22
-CELLS = 1 << CELL_BITS
-DISCOUNT = 3.0
-# Evidence is the mean of the highest log-ratios per expression of stretches of these lengths.
-STRETCHES = (1, 4)
-# Evidence is counted in steps of 1 / STEPS between -EXTENT and EXTENT when scores are calibrated.
-EXTENT, STEPS = 16, 32
+from trellis.llm.columns import without_columns
+from trellis.operators.iterate import broadcast_if, stored
+
+DISCOUNT = 2.0
+# One in so many labelled texts isn't counted but shows which score a difference deserves.
+CALIBRATION_PART = 4
+# The bit table has 2 ** FILTER_BITS bits.
+FILTER_BITS = 24
+# Expressions that a task gathers before it hands on their counts.
+GATHERED = 2_000_000
+# What an expression is to the place in the text where it was found.
+WORD_THERE, WORD_BEFORE, PAIR = 0, 1, 2
 
 WORD = re.compile(rb"[^\x00-\x26\x28-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
-def expressions(text: str | None) -> np.ndarray:
-    """Cells of the text's words (row 0) and of the pairs that end with them (row 1)."""
+def expressions(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's words (even numbers), and of each word with the one before it (odd numbers)."""
     words = WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))[:len(hashes)]
-    pairs = ((before * np.uint64(0x9E3779B97F4A7C15)) ^ hashes) * np.uint64(0xBF58476D1CE4E5B9)
-    return (np.stack((hashes, pairs)) >> np.uint64(64 - CELL_BITS)).astype(np.int32)
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:]) * np.uint64(0xBF58476D1CE4E5B9)
+    pairs ^= pairs >> np.uint64(31)
+    one = np.uint64(1)
+    return (hashes & ~one).view(np.int64), (pairs | one).view(np.int64)
 
 
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Each expression's log-probability in toxic text minus that in ordinary text, from counts per cell."""
-    both = ordinary + toxic + 1 / CELLS
-    shared = both / both.sum()
+def count_expressions(labelled: DataFrame) -> DataFrame:
+    """(expression, ordinary, toxic): in how many texts of either class each expression occurs."""
+    def counted(batches):
+        gathered, size = ([], []), 0
+
+        def counts():
+            found = [np.unique(np.concatenate([np.zeros(0, np.int64), *part]), return_counts=True) for part in gathered]
+            for name, (hashes, n) in zip(("ordinary", "toxic"), found):
+                yield pd.DataFrame({"expression": hashes, "ordinary": 0, "toxic": 0} | {name: n})
+
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                found = np.unique(np.concatenate(expressions(text)))
+                gathered[label].append(found)
+                size += len(found)
+                if size >= GATHERED:
+                    yield from counts()
+                    gathered, size = ([], []), 0
+        yield from counts()
 
-    def smoothed(counts):
-        freed = np.minimum(counts, DISCOUNT).sum() + DISCOUNT
-        return (np.maximum(counts - DISCOUNT, 0) + freed * shared) / (counts.sum() + DISCOUNT)
+    return (labelled.mapInPandas(counted, "expression bigint, ordinary bigint, toxic bigint")
+            .groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
-    return np.log(smoothed(toxic) / smoothed(ordinary)).astype(np.float32)
 
+def telling_expressions(counts: DataFrame) -> DataFrame:
+    """(expression, ratio): the log of its probability in toxic text over that in ordinary text, where it isn't 0."""
+    pair = F.col("expression").bitwiseAND(F.lit(1))
+    sizes = {r["pair"]: r for r in counts.groupBy(pair.alias("pair")).agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).collect()}
+
+    def size(name: str) -> Column:
+        words, pairs = (float(max(sizes[kind][name], 1)) if kind in sizes else 1.0 for kind in (0, 1))
+        return F.when(pair == 1, pairs).otherwise(words)
+
+    common = (F.col("ordinary") + F.col("toxic")) / (size("ordinary") + size("toxic"))
+
+    def share(name: str) -> Column:
+        foretold = size(name) * common
+        return common + F.greatest(F.col(name) - foretold - DISCOUNT * F.sqrt(foretold + 1), F.lit(0.0)) / size(name)
+
+    return counts.select("expression", F.log(share("toxic") / share("ordinary")).alias("ratio")).filter("ratio <> 0")
+
+
+@dataclass
+class ToxicityModel:
+    """The telling expressions, a bit table that knows them, and how a difference becomes a probability."""
 
-def evidence(text: str | None, ratios: np.ndarray) -> float:
-    """How much likelier the text's most toxic stretches are as toxic text; 0 without words."""
-    cells = expressions(text)
-    if not cells.size:
-        return 0.0
-    sums = np.concatenate(([0], np.cumsum(ratios[cells].max(axis=0), dtype=np.float64)))
-    widths = [min(width, len(sums) - 1) for width in STRETCHES]
-    return float(np.mean([(sums[width:] - sums[:-width]).max() / width for width in widths]))
+    telling: DataFrame
+    rows: int
+    bits: np.ndarray
+    slope: float = 1.0
+    offset: float = -1.0
+
+    def probability(self, step: Column) -> Column:
+        return 1 / (1 + F.exp(-(self.slope * step + self.offset)))
+
+
+def _differences(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(key, difference) of the texts of `texts` (key, text) with telling expressions; equal keys have equal texts."""
+    bits = model.bits
+
+    def possible(batches):
+        def known(hashes):
+            cells = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            return np.flatnonzero(bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1)
+
+        for batch in batches:
+            parts = []
+            for row, text in enumerate(batch["text"]):
+                words, pairs = expressions(text)
+                at, pair_at = known(words), known(pairs)
+                for role, place, found in ((WORD_THERE, at, words[at]), (WORD_BEFORE, at + 1, words[at]),
+                                           (PAIR, pair_at + 1, pairs[pair_at])):
+                    if len(place):
+                        parts.append((np.full(len(place), row), np.full(len(place), len(words)), place,
+                                      np.full(len(place), role), found))
+            if parts:
+                row, n, place, role, found = map(np.concatenate, zip(*parts))
+                yield pd.DataFrame({"key": batch["key"].to_numpy()[row], "words": n, "place": place, "role": role,
+                                    "expression": found})
+
+    def ratio(role: int) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col("ratio")))
+
+    return (texts.mapInPandas(possible, "key string, words int, place int, role int, expression bigint")
+            .join(broadcast_if(model.telling, model.rows), "expression")
+            .groupBy("key", "words", "place")
+            .agg(F.coalesce(ratio(PAIR) - F.coalesce(ratio(WORD_BEFORE), F.lit(0.0)), ratio(WORD_THERE), F.lit(0.0)).alias("ratio"))
+            .groupBy("key").agg((F.sum("ratio") / F.first("words")).alias("difference")))
+
+
+def _with_steps(docs: DataFrame, model: ToxicityModel, step: str) -> DataFrame:
+    """`docs` with the column `step`: its text's difference on a scale that is fine around 0, where long texts lie."""
+    key = step + "_key"
+    keyed = docs.withColumn(key, F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")))
+    found = _differences(keyed.select(F.col(key).alias("key"), F.col("text").cast("string")), model)
+    size = F.col("difference")
+    return (keyed.join(found.select(F.col("key").alias(key), (F.signum(size) * F.log1p(F.abs(size) * 1000)).alias(step)),
+                       key, "left").drop(key).withColumn(step, F.coalesce(step, F.lit(0.0))))
 
 
 def _logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -78,62 +165,33 @@ def _logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[f
     return float(fit[0]), float(fit[1])
 
 
-@dataclass
-class ToxicityModel:
-    """Log-ratios of the expressions, and how evidence becomes a probability."""
-
-    ratios: np.ndarray
-    slope: float
-    offset: float
-
-    def probability(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * evidence(text, self.ratios) + self.offset, -30, 30))))
-
-
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from every row of `labelled` (text, label); label 1 is toxic, 0 ordinary.
 
     Texts without words only count when scores are calibrated. Without rows of both classes the
     scores say nothing, but are still between 0 and 1.
     """
-    def counted(batches):
-        counts = np.zeros((2, CELLS), np.int32)
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                counts[label, np.unique(expressions(text))] += 1
-        cells = np.flatnonzero(counts.any(axis=0))
-        for i in range(0, len(cells), 100_000):
-            part = cells[i:i + 100_000]
-            yield pd.DataFrame({"cell": part, "ordinary": counts[0, part], "toxic": counts[1, part]})
-
-    found = (labelled.mapInPandas(counted, "cell int, ordinary int, toxic int")
-             .groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-             .toArrow())  # at most CELLS rows
-    counts = np.zeros((2, CELLS))
-    for row, name in enumerate(("ordinary", "toxic")):
-        counts[row, found["cell"].to_numpy()] = found[name].to_numpy()
-    ratios = log_ratios(*counts)
-
-    @F.pandas_udf("int")
-    def step(texts: pd.Series) -> pd.Series:
-        found = np.array([evidence(text, ratios) for text in texts])
-        return pd.Series(np.rint(np.clip(found, -EXTENT, EXTENT) * STEPS).astype(np.int32))
-
-    steps = labelled.groupBy(step("text").alias("step"), "label").count().toPandas()
-    slope, offset = _logistic(steps["step"].to_numpy(float) / STEPS, steps["label"].to_numpy(float),
-                              steps["count"].to_numpy(float))
-    return ToxicityModel(ratios, slope, offset)
+    calibrates = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(CALIBRATION_PART)) == 0
+    telling = stored(telling_expressions(stored(count_expressions(labelled.filter(~calibrates)))))
+    cells = telling.select(F.shiftrightunsigned("expression", 64 - FILTER_BITS).cast("int").alias("cell")).distinct()
+    known = np.zeros(1 << FILTER_BITS, np.uint8)
+    known[cells.toArrow()["cell"].to_numpy()] = 1  # at most as many rows as there are bits
+    model = ToxicityModel(telling, telling.count(), np.packbits(known, bitorder="little"))
+    steps = (_with_steps(labelled.filter(calibrates), model, "step")
+             .groupBy(F.round("step", 1).alias("step"), "label").count().toPandas())  # some 200 steps at most
+    model.slope, model.offset = _logistic(*(steps[name].to_numpy(float) for name in ("step", "label", "count")))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """`docs` with `score`, the probability from 0 to 1 that `text` is toxic, and `predicted`, 1 from `threshold` on.
 
-    Rows are scored one by one by their text alone: repeats get equal scores and a null text
-    counts as empty. Columns named like an added one are replaced.
+    Rows are scored by their text alone: repeats get equal scores and a null text counts as
+    empty. Columns named like an added one are replaced. Only the columns that are selected from the
+    result are moved between tasks, so a caller who needs scores alone should leave out `text`.
     """
-    @F.pandas_udf("double")
-    def probability(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.probability(text) for text in texts], dtype=float)
-
-    return (docs.withColumn("score", probability(F.col("text").cast("string")))
+    step = "toxicity_step" + "_" * max(map(len, docs.columns))  # longer than any other name
+    kept = without_columns(docs, {"score", "predicted"})
+    return (_with_steps(docs.select(*kept), model, step)
+            .withColumn("score", model.probability(F.col(step))).drop(step)
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
