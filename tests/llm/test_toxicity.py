@@ -39,7 +39,9 @@ def plain_differences(counted, texts):
     return found
 
 
-def test_differences_equal_the_definition(spark, monkeypatch):
+@pytest.mark.parametrize("held_rows", [toxicity.HELD_ROWS, 0])
+def test_differences_equal_the_definition(spark, monkeypatch, held_rows):
+    monkeypatch.setattr(toxicity, "HELD_ROWS", held_rows)
     monkeypatch.setattr(toxicity, "GATHERED", 500)
     rng = random.Random(5)
     rows = [(text.replace("zwoggle", rng.choice(["zwoggle", "you zwoggle"])), label)
@@ -56,8 +58,10 @@ def test_differences_equal_the_definition(spark, monkeypatch):
     assert len({round(s, 6) for s in scores.values()}) > 10
 
 
-def test_no_text_is_moved_for_scores_alone(spark, docs):
+def test_no_text_is_moved_for_scores_alone(spark, docs, monkeypatch):
+    monkeypatch.setattr(toxicity, "HELD_ROWS", 0)
     model = fit_toxicity(spark.createDataFrame(labelled_rows(1, True), "text string, label int"))
     plan = score_toxicity(docs, model).select("doc_id", "score")._jdf.queryExecution().optimizedPlan().toString()
     join = plan[plan.index("Join LeftOuter"):].split("\n")[1]
+    assert score_toxicity(docs, model).count() == docs.count()
     assert "Project" in join and "text#" not in join.split("md5")[0]

@@ -11,9 +11,9 @@ and a discount of `DISCOUNT` standard deviations are taken off. Only the rest se
 An expression that is rare, or as usual in both classes, thus gets one probability from both. A
 text is judged by the difference of its two log-likelihoods divided by its number of words.
 
-The counts are a table with one row for each expression, however many there are. The expressions that
-set a class apart are joined with those of the texts; a bit table of fixed size, which
-every task holds, leaves out most of the others beforehand.
+The counts are a table with one row for each expression, however many there are. Up to `HELD_ROWS`
+expressions that set a class apart are held by every task, which then scores its texts at once. More are joined with
+the texts' expressions; a bit table of fixed size leaves out most of the others beforehand.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.llm.columns import without_columns
-from trellis.operators.iterate import broadcast_if, stored
+from trellis.operators.iterate import stored
 
 DISCOUNT = 2.0
 # One in so many labelled texts isn't counted but shows which score a difference deserves.
 CALIBRATION_PART = 4
+# Telling expressions that a task can hold, 16 bytes each.
+HELD_ROWS = 2_000_000
 # The bit table has 2 ** FILTER_BITS bits.
 FILTER_BITS = 24
 # Expressions that a task gathers before it hands on their counts.
@@ -98,11 +100,14 @@ def telling_expressions(counts: DataFrame) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """The telling expressions, a bit table that knows them, and how a difference becomes a probability."""
+    """The telling expressions and how a difference becomes a probability.
+
+    `held` has the expressions in order and their ratios if a task can hold them, else `bits` is the table that knows them.
+    """
 
     telling: DataFrame
-    rows: int
-    bits: np.ndarray
+    held: tuple[np.ndarray, np.ndarray] | None
+    bits: np.ndarray | None
     slope: float = 1.0
     offset: float = -1.0
 
@@ -110,7 +115,21 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.slope * step + self.offset)))
 
 
-def _differences(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+def _held_difference(text: str | None, known: np.ndarray, ratios: np.ndarray) -> float:
+    """The text's difference of log-likelihoods per word, from all telling expressions."""
+    def ratio(hashes):
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        return np.where(known[at] == hashes, ratios[at], 0.0)
+
+    words, pairs = expressions(text)
+    if not len(words) or not len(known):
+        return 0.0
+    alone, paired = ratio(words), ratio(pairs)
+    after = np.where(paired != 0, paired - alone[:-1], alone[1:])
+    return float((alone[0] + after.sum()) / len(words))
+
+
+def _joined_differences(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """(key, difference) of the texts of `texts` (key, text) with telling expressions; equal keys have equal texts."""
     bits = model.bits
 
@@ -138,7 +157,7 @@ def _differences(texts: DataFrame, model: ToxicityModel) -> DataFrame:
         return F.max(F.when(F.col("role") == role, F.col("ratio")))
 
     return (texts.mapInPandas(possible, "key string, words int, place int, role int, expression bigint")
-            .join(broadcast_if(model.telling, model.rows), "expression")
+            .join(model.telling, "expression")
             .groupBy("key", "words", "place")
             .agg(F.coalesce(ratio(PAIR) - F.coalesce(ratio(WORD_BEFORE), F.lit(0.0)), ratio(WORD_THERE), F.lit(0.0)).alias("ratio"))
             .groupBy("key").agg((F.sum("ratio") / F.first("words")).alias("difference")))
@@ -146,12 +165,23 @@ def _differences(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _with_steps(docs: DataFrame, model: ToxicityModel, step: str) -> DataFrame:
     """`docs` with the column `step`: its text's difference on a scale that is fine around 0, where long texts lie."""
+    def scaled(difference: Column) -> Column:
+        return F.signum(difference) * F.log1p(F.abs(difference) * 1000)
+
+    text = F.col("text").cast("string")
+    if model.held:
+        known, ratios = model.held
+
+        @F.pandas_udf("double")
+        def difference(texts: pd.Series) -> pd.Series:
+            return pd.Series([_held_difference(text, known, ratios) for text in texts], dtype=float)
+
+        return docs.withColumn(step, difference(text)).withColumn(step, scaled(F.col(step)))
     key = step + "_key"
-    keyed = docs.withColumn(key, F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")))
-    found = _differences(keyed.select(F.col(key).alias("key"), F.col("text").cast("string")), model)
-    size = F.col("difference")
-    return (keyed.join(found.select(F.col("key").alias(key), (F.signum(size) * F.log1p(F.abs(size) * 1000)).alias(step)),
-                       key, "left").drop(key).withColumn(step, F.coalesce(step, F.lit(0.0))))
+    keyed = docs.withColumn(key, F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+    found = _joined_differences(keyed.select(F.col(key).alias("key"), text.alias("text")), model)
+    return (keyed.join(found.select(F.col("key").alias(key), scaled(F.col("difference")).alias(step)), key, "left")
+            .drop(key).withColumn(step, F.coalesce(step, F.lit(0.0))))
 
 
 def _logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -173,10 +203,14 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     calibrates = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(CALIBRATION_PART)) == 0
     telling = stored(telling_expressions(stored(count_expressions(labelled.filter(~calibrates)))))
-    cells = telling.select(F.shiftrightunsigned("expression", 64 - FILTER_BITS).cast("int").alias("cell")).distinct()
-    known = np.zeros(1 << FILTER_BITS, np.uint8)
-    known[cells.toArrow()["cell"].to_numpy()] = 1  # at most as many rows as there are bits
-    model = ToxicityModel(telling, telling.count(), np.packbits(known, bitorder="little"))
+    if telling.count() <= HELD_ROWS:
+        found = telling.toArrow().sort_by("expression")
+        model = ToxicityModel(telling, (found["expression"].to_numpy(), found["ratio"].to_numpy()), None)
+    else:
+        cells = telling.select(F.shiftrightunsigned("expression", 64 - FILTER_BITS).cast("int").alias("cell")).distinct()
+        known = np.zeros(1 << FILTER_BITS, np.uint8)
+        known[cells.toArrow()["cell"].to_numpy()] = 1  # at most as many rows as there are bits
+        model = ToxicityModel(telling, None, np.packbits(known, bitorder="little"))
     steps = (_with_steps(labelled.filter(calibrates), model, "step")
              .groupBy(F.round("step", 1).alias("step"), "label").count().toPandas())  # some 200 steps at most
     model.slope, model.offset = _logistic(*(steps[name].to_numpy(float) for name in ("step", "label", "count")))
@@ -187,8 +221,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     """`docs` with `score`, the probability from 0 to 1 that `text` is toxic, and `predicted`, 1 from `threshold` on.
 
     Rows are scored by their text alone: repeats get equal scores and a null text counts as
-    empty. Columns named like an added one are replaced. Only the columns that are selected from the
-    result are moved between tasks, so a caller who needs scores alone should leave out `text`.
+    empty. Columns named like an added one are replaced. Where the model is too large for a task, the columns
+    that are selected from the result are moved between tasks; a caller who needs scores alone should leave out `text`.
     """
     step = "toxicity_step" + "_" * max(map(len, docs.columns))  # longer than any other name
     kept = without_columns(docs, {"score", "predicted"})
