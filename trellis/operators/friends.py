@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.operators.iterate import stored
+
 DEFAULT_BLOCK = 512
 PAIRS_PER_TASK = 20_000_000
 # Beyond this many partitions the scheduler's per-task overhead outweighs smaller tasks;
@@ -222,3 +224,38 @@ def backtest_suggestions(known: DataFrame, later: DataFrame, k: int) -> DataFram
     return by_rank.select(F.col("rank").cast("bigint").alias("rank"), "suggested", "hits",
                           (F.col("hits") / F.col("suggested")).alias("hit_rate"),
                           (so_far / new.select(F.count("*")).scalar()).alias("recall"))
+
+
+def suggested_ids(counts: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """(id, suggestions array) in rank order, from mutual-friend counts and the edges that they exclude."""
+    listed = edges.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
+    return (top_candidates(counts.join(listed, ["id", "candidate"], "left_anti"), k).groupBy("id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "candidate"))).alias("best"))
+            .select("id", F.col("best.candidate").alias("suggestions")))
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Owners (id) whose edges differ, and what that adds to the mutual-friend counts: (id, candidate, mutual).
+
+    Only the lists of those owners are counted, as they were and as they are.
+    """
+    both = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    owners = stored(both.groupBy("src", "dst").agg(F.sum("side").alias("side")).filter("side <> 0")
+                    .select(F.col("src").alias("id")).distinct())
+    own = owners.select(F.col("id").alias("src"))
+    gone, come = (mutual_friend_counts(edges.join(own, "src", "left_semi")) for edges in (before, after))
+    changes = (come.unionByName(gone.withColumn("mutual", -F.col("mutual")))
+               .groupBy("id", "candidate").agg(F.sum("mutual").alias("mutual")).filter("mutual <> 0"))
+    return owners, stored(changes)
+
+
+def refresh_suggestions(counts: DataFrame, before: DataFrame, after: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Users (id) whose suggestions may have changed, and their suggestions on the edges `after`: (id, suggestions).
+
+    `counts` are the mutual-friend counts on the edges `before`. Users whose lists and counts are as before are left out.
+    """
+    owners, changes = count_changes(before, after)
+    touched = stored(owners.unionByName(changes.select("id")).distinct())
+    now = (counts.join(touched, "id", "left_semi").unionByName(changes)
+           .groupBy("id", "candidate").agg(F.sum("mutual").alias("mutual")).filter("mutual > 0"))
+    return touched, suggested_ids(now, after, k)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from trellis.functions.tokens import trim_white
 from trellis.operators import friends as fr
+from trellis.operators.cores import core_numbers
 from trellis.operators.graph import adjacency
+from trellis.operators.iterate import stored
 from trellis.session import scratch_path
 from trellis.sinks.text import read_back_lines, suggestion_lines, write_lines, write_table
 from trellis.sources.adjacency_list import adjacency_line_rejects, parse_adjacency_lines
@@ -18,6 +20,7 @@ from trellis.sources.tables import read_table
 K = 10
 HUB_CAP = 100
 BACKTEST_CUTOFF = datetime(2026, 4, 15, tzinfo=timezone.utc)
+REFRESH_CUTOFF = datetime(2026, 5, 23, tzinfo=timezone.utc)
 
 
 def _lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +103,10 @@ def member_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
-    lists = _lists(spark, folder)
+    return _latest(_lists(spark, folder))
+
+
+def _latest(lists: DataFrame) -> DataFrame:
     latest = lists.groupBy("member_id").agg(F.max("listed_at").alias("listed_at"))
     entries = (lists.join(latest, ["member_id", "listed_at"])
                .select("member_id", F.explode("friend_ids").alias("f"))
@@ -166,6 +172,37 @@ def suggestion_backtest_job(spark: SparkSession, folder: str, cutoff: datetime =
     return spark.read.parquet(output)
 
 
+def suggestion_refresh_job(spark: SparkSession, folder: str, cutoff: datetime = REFRESH_CUTOFF,
+                           output: str | None = None) -> DataFrame:
+    """Users whose suggestions change when the lists from `cutoff` on come in, with the suggestions before and after.
+
+    The folder `output` gets the tables `counts` (mutual friends) and `before` as of the cutoff, `after`, which takes
+    over what the later lists don't touch, and `changes`, which is returned.
+    """
+    output = output or scratch_path(spark, "suggestion-refresh")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{output}/{name}")
+        return spark.read.parquet(f"{output}/{name}")
+
+    lists = _lists(spark, folder)
+    old, new = (stored(fr.friend_edges(_latest(part))) for part in (lists.filter(F.col("listed_at") < F.lit(cutoff)), lists))
+    counts = written(fr.mutual_friend_counts(old), "counts")
+    before = written(fr.suggested_ids(counts, old, K), "before")
+    touched, fresh = fr.refresh_suggestions(counts, old, new, K)
+    after = written(before.join(touched, "id", "left_anti").unionByName(fresh), "after")
+    none = F.array().cast("array<bigint>")
+    pairs = (touched.join(before.withColumnRenamed("suggestions", "old"), "id", "left")
+             .join(after.withColumnRenamed("suggestions", "new"), "id", "left")
+             .select("id", F.coalesce("old", none).alias("old_suggestions"), F.coalesce("new", none).alias("new_suggestions")))
+    return written(pairs.filter("old_suggestions <> new_suggestions"), "changes")
+
+
+def friend_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep every user sits in circles of friends who all know many of each other."""
+    return core_numbers(_edges(spark, folder))
+
+
 # Friend lists given as text lines.
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

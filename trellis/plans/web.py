@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
 from trellis.operators.graph import adjacency, vertices
-from trellis.operators.pagerank import pagerank, pagerank_rounds, pagerank_trace as trace_rounds, rounds_to_converge
+from trellis.operators.pagerank import pagerank, pagerank_rounds, pagerank_trace as trace_rounds, rounds_to_converge, settled_pagerank
 from trellis.operators.strong import regions
 from trellis.session import scratch_path, stable_root
 from trellis.sinks.progress import last_finished_round, write_round
@@ -20,6 +21,7 @@ from trellis.sources.tables import read_table
 
 ROUNDS = 4
 DAMPING = 0.85
+REFRESH_CUTOFF = datetime(2026, 5, 23, tzinfo=timezone.utc)
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +139,26 @@ def web_structure_job(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.parquet(output)
 
 
+def rank_refresh_job(spark: SparkSession, folder: str, cutoff: datetime = REFRESH_CUTOFF,
+                     output: str | None = None) -> DataFrame:
+    """How the links crawled from `cutoff` on move every page's rank.
+
+    The folder `output` gets the tables `before` (ranks as of the cutoff), `after`, for which the rounds start from
+    those, and `moves`, which is returned.
+    """
+    output = output or scratch_path(spark, "rank-refresh")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{output}/{name}")
+        return spark.read.parquet(f"{output}/{name}")
+
+    links = _links(spark, folder).withColumnsRenamed({"src_page": "src", "dst_page": "dst"})
+    before = written(settled_pagerank(links.filter(F.col("crawled_at") < F.lit(cutoff)), damping=DAMPING), "before")
+    after = written(settled_pagerank(links, before, DAMPING), "after")
+    return written(after.join(before.withColumnRenamed("rank", "old_rank"), "id", "left").select(
+        F.col("id").alias("page"), "old_rank", F.col("rank").alias("new_rank")), "moves")
+
+
 def link_pagerank_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Standard PageRank of every crawled page, stored as a table."""
     output = output or scratch_path(spark, "link-pagerank")
