@@ -2,17 +2,18 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from trellis.operators.components import component_leaders
 from trellis.operators.votes import resolve_votes
 from trellis.sinks.text import read_back_lines, write_lines
 from trellis.sources.edge_list import edge_line_rejects, parse_edge_lines
 from trellis.sources.lines import number_lines
-from trellis.streaming import source as stream_source
 from trellis.streaming.jobs import (
-    friend_edge_stream, ingest_edge_line_stream, link_count_stream, resolve_vote_stream)
+    friend_edge_stream, ingest_edge_line_stream, leader_stream, link_count_stream, resolve_vote_stream)
 
 from comparing import rows_of
 
@@ -94,9 +95,7 @@ def test_link_and_friend_streams(spark):
     assert got == {(1, 2): t - dt.timedelta(days=1), (1, 3): t}
 
 
-def test_streams_fold_deltas_in_levels(spark, monkeypatch):
-    # fold results in pairs, so five one-file batches are read as one of four and one of one
-    monkeypatch.setattr(stream_source, "FOLD", 2)
+def test_totals_go_on_after_a_restart(spark):
     t = dt.datetime(2026, 3, 1)
     links = spark.createDataFrame(
         [(i, i % 7, i % 4, t + dt.timedelta(minutes=i)) for i in range(60)] * 2,
@@ -111,8 +110,6 @@ def test_streams_fold_deltas_in_levels(spark, monkeypatch):
         F.count("*").alias("in_links"), F.countDistinct("src_page").alias("in_pages"),
         F.max("crawled_at").alias("last_crawled"))
     assert rows_of(got) == rows_of(expected)
-    parts = stream_source.committed_parts(spark, f"{out}/pairs")
-    assert [p.split("/")[-2] for p in parts] == ["level2-000000000003", "level0-000000000004"]
     log = acks(spark)
     source, files, publish = feed(spark, log, 5)
     out = tempfile.mkdtemp(prefix="trellis-stream-out-") + "/votes"
@@ -121,6 +118,38 @@ def test_streams_fold_deltas_in_levels(spark, monkeypatch):
     assert rows_of(final) == rows_of(resolve_votes(log, 5, 0))
 
 
+def test_streams_without_rows_are_empty(spark):
+    source = tempfile.mkdtemp(prefix="trellis-stream-source-")
+    none = spark.createDataFrame([], "link_id bigint, src_page bigint, dst_page bigint, crawled_at timestamp")
+    none.write.mode("append").parquet(source)
+    assert link_count_stream(spark, source, f"{source}-out").count() == 0
+    none.selectExpr("link_id", "src_page end_a", "dst_page end_b").write.parquet(f"{source}/cables")
+    assert leader_stream(spark, f"{source}/cables", f"{source}-leaders").count() == 0
+
+
+def test_leaders_while_cables_arrive(spark):
+    rng = random.Random(4)
+    # a long chain laid from its small end, so that leaders give way in every batch, among random pieces
+    rows = [(0, i, i + 1) for i in range(40)] + [(1, 100 + rng.randrange(90), 100 + rng.randrange(90)) for _ in range(50)]
+    rows += [(2, 500, 500), (2, 501, None), (2, None, None), (2, 40, 39)]
+    batches = [rows[k:k + 10] + [(3, 190, 30), *rows[:3]] * (k >= 60) for k in range(0, len(rows), 10)]
+    source = tempfile.mkdtemp(prefix="trellis-stream-source-")
+    out, arrived = f"{source}-out", []
+    for number, batch in enumerate(batches):
+        arrived += batch
+        (spark.createDataFrame(batch, "cable_id bigint, end_a bigint, end_b bigint").coalesce(1)
+         .write.mode("append").parquet(source))
+        if number % 4 == 3 or number == len(batches) - 1:
+            found = leader_stream(spark, source, out, max_files_per_trigger=1)
+            edges = spark.createDataFrame([row[1:] for row in arrived], "src bigint, dst bigint")
+            assert rows_of(found) == rows_of(component_leaders(edges))
+    links = spark.read.parquet(f"{out}/links")
+    # lose half of what the last batches wrote and hand them over again, as after a stop halfway
+    half = f"{source}-half"
+    links.filter("id % 2 = 0 or leader < 40").write.parquet(f"{half}/links")
+    assert rows_of(leader_stream(spark, source, half)) == rows_of(found)
+
+
 def test_line_numbers_follow_file_order_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="trellis-lines-")
     with open(f"{folder}/a.txt", "w") as f:

@@ -1,10 +1,11 @@
 """Decisions kept from a streamed log: any split of the log into batches, with re-delivered
-rows, ends with the same decisions as a plain reading of the whole log."""
+rows, gives the same decisions as a plain reading of what has arrived."""
 
 import random
+import tempfile
 from collections import Counter
 
-from trellis.operators.votes import ballot_support, decide_proven, proven_values
+from trellis.streaming.jobs import resolve_vote_stream
 
 from comparing import rows_of
 
@@ -31,16 +32,14 @@ def test_batches_and_redelivery_end_at_the_batch_result(spark):
     rng = random.Random(5)
     log = [(item, rng.randint(1, 4), rng.randint(1, 5), rng.choice([None, -2, -1, 0, 0, 1]))
            for item in range(400) for _ in range(rng.randint(1, 40))]
-    expected = []
-    for item in range(400):
-        expected.append((item, *plain_resolve([r[1:] for r in log if r[0] == item], 5, 0)))
     rng.shuffle(log)
-    # after each batch the state gives the support of everything that arrived so far
-    parts = None
-    for upto in (500, 500, 3000, len(log)):
-        arrived = spark.createDataFrame(log[:upto] + log[:200], "item_id bigint, ballot bigint, voter bigint, value bigint")
-        support = ballot_support(arrived).unionByName(
-            arrived.filter("value is null").selectExpr("item_id", "ballot", "value", "1L AS voters"))
-        part = proven_values(support, 5)
-        parts = part if parts is None else part.unionByName(parts)
-    assert rows_of(decide_proven(parts, 0)) == sorted(expected, key=repr)
+    source = tempfile.mkdtemp(prefix="trellis-votes-")
+    for start, upto in ((0, 500), (0, 500), (400, 3000), (3000, len(log))):
+        arrived = spark.createDataFrame(log[start:upto], "item_id bigint, ballot bigint, voter bigint, value bigint")
+        arrived.coalesce(2).write.mode("append").parquet(source)
+        items = {}
+        for item, *vote in log[:upto]:
+            items.setdefault(item, []).append(vote)
+        expected = [(item, *plain_resolve(votes, 5, 0)) for item, votes in items.items()]
+        found = resolve_vote_stream(spark, source, f"{source}-out", n_voters=5, default=0, max_files_per_trigger=1)
+        assert rows_of(found) == sorted(expected, key=repr)

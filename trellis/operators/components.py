@@ -81,6 +81,39 @@ def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None,
     return result
 
 
+def join_components(known: DataFrame, edges: DataFrame) -> DataFrame:
+    """What `edges` (src, dst) add to `known`, rows (id, leader) that each connect an id to a larger one or itself.
+
+    Every end of an edge is followed through `known` to its leader, and the leaders that the edges
+    connect are joined. Returned are rows (id, leader) for new ids, for leaders that gave way to a larger
+    one, and for ends that took more than one step to their leader. These last keep later ways short.
+    The work grows with `edges`, apart from reading `known` once a step. An end may be null: the
+    edge then only adds its other end.
+    """
+    ends = endpoint_vertices(edges.select("src", "dst")).withColumn("leader", F.col("id"))
+    n = ends.count()
+
+    def with_next(ends: DataFrame) -> DataFrame:
+        at = broadcast_if(ends.select(F.col("leader").alias("id")).distinct(), n)
+        steps = (known.join(at, "id", "left_semi").groupBy(F.col("id").alias("leader"))
+                 .agg(F.max("leader").alias("next")))
+        return materialize(ends.join(broadcast_if(steps, n), "leader", "left"))
+
+    moved = with_next(ends).withColumn("first", F.col("next"))
+    while not moved.filter(F.col("next") > F.col("leader")).isEmpty():
+        moved = with_next(moved.select("id", "first", F.coalesce("next", "leader").alias("leader")))
+    ends = moved.select("id", "first", "leader")
+
+    src, dst = (ends.select(F.col("id").alias(end), F.col("leader").alias(f"{end}_leader")) for end in ("src", "dst"))
+    between = (edges.join(broadcast_if(src, n), "src").join(broadcast_if(dst, n), "dst")
+               .select(F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst")))
+    joined = component_leaders(between, ends.select("leader")).select(F.col("id").alias("old"), "leader")
+    of_ends = (ends.withColumnRenamed("leader", "old").join(broadcast_if(joined, n), "old")
+               .filter(~F.col("leader").eqNullSafe(F.col("first"))).select("id", "leader"))
+    of_leaders = joined.filter(F.col("old") != F.col("leader")).select(F.col("old").alias("id"), "leader")
+    return of_ends.unionByName(of_leaders).distinct()
+
+
 def component_sizes(labels: DataFrame) -> DataFrame:
     """(leader, members) from (id, leader)."""
     return labels.groupBy("leader").agg(F.countDistinct("id").alias("members"))

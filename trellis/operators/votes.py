@@ -72,41 +72,6 @@ def resolve_votes(log: DataFrame, n_voters: int, default: int | None = None) ->
                     F.coalesce("latest_value", F.lit(default).cast("bigint")).alias("latest_value")))
 
 
-PROVEN_SCHEMA = "item_id bigint, value bigint, chosen_ballot bigint, latest_ballot bigint"
-
-
-def proven_values(support: DataFrame, n_voters: int) -> DataFrame:
-    """What any part of the log's support (item_id, ballot, value, voters) proves of an item's values.
-
-    (item_id, value, chosen_ballot, latest_ballot): the least ballot in which the value had a
-    quorum, or null, and the greatest that it was accepted in. More rows only lower the first and
-    raise the second, so parts merge in any order and repeats change nothing. A null value proves
-    no more than that the item exists.
-    """
-    valued = F.col("value").isNotNull()
-    return support.groupBy("item_id", "value").agg(
-        F.min(F.when(valued & (F.col("voters") >= quorum_size(n_voters)), F.col("ballot"))).alias("chosen_ballot"),
-        F.max(F.when(valued, F.col("ballot"))).alias("latest_ballot"))
-
-
-def merge_proven(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("item_id", "value").agg(F.min("chosen_ballot").alias("chosen_ballot"),
-                                                 F.max("latest_ballot").alias("latest_ballot"))
-
-
-def decide_proven(parts: DataFrame, default: int | None = None) -> DataFrame:
-    """The rows of `resolve_votes`, from `proven_values` of all parts of the log."""
-    chosen = F.col("chosen_ballot").isNotNull()
-    # inverted bits reverse the order of ballots: the greatest comes first, then its least value
-    latest = F.when(F.col("latest_ballot").isNotNull(), F.struct(F.bitwise_not("latest_ballot"), F.col("value")))
-    items = merge_proven(parts).groupBy("item_id").agg(
-        F.count(F.when(chosen, 1)).alias("chosen_values"),
-        F.min(F.when(chosen, F.struct("chosen_ballot", "value"))).alias("first"), F.min(latest).alias("latest"))
-    return items.select("item_id", _status(F.col("chosen_values")).alias("status"),
-                        F.col("first.chosen_ballot").alias("decided_ballot"), F.col("first.value").alias("decided_value"),
-                        F.coalesce("latest.value", F.lit(default).cast("bigint")).alias("latest_value"))
-
-
 def vote_status_counts(resolved: DataFrame) -> DataFrame:
     """(status, items, agreeing): items per status and how many end on their decision."""
     agree = F.when((F.col("status") != "undecided") &

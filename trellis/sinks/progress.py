@@ -1,4 +1,4 @@
-"""Durable numbered results (rounds of an iteration, epochs of a stream).
+"""Durable numbered results of an iteration, one per round.
 
 Result n is written to `<root>/<prefix><n>/<attempt>`; an attempt counts once its
 Parquet commit marker `_SUCCESS` exists, and the first committed attempt of each n
@@ -36,13 +36,6 @@ def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int,
     return found
 
 
-def committed_attempt(spark: SparkSession, root: str, prefix: str, n: int) -> str | None:
-    """The committed attempt of result `n`, found without listing other results."""
-    fs, jvm = _fs(spark, root)
-    folder = jvm.org.apache.hadoop.fs.Path(_result_folder(root, prefix, n))
-    return _first_committed(fs, jvm, folder) if fs.exists(folder) else None
-
-
 def _first_committed(fs, jvm, folder) -> str | None:
     for attempt in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
         if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):

@@ -2,9 +2,8 @@
 folder and maintains a result that, once every row has arrived, equals the batch
 query over the whole table. No watermark is set, so late rows are never dropped.
 
-Results that are updated in place are stored as per-epoch deltas (written once per
-micro-batch, skipped when a replayed epoch was already committed) and merged on read.
-Deltas are folded in levels, so a read touches few folders however long the stream has run.
+Running totals live in the stream's own state, which Spark versions together with the read
+position. The result tables are read from that state, so there is no second copy to keep in step.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.operators.votes import PROVEN_SCHEMA, decide_proven, merge_proven, proven_values
+from trellis.operators.components import component_leaders, join_components
+from trellis.operators.votes import resolve_votes
 from trellis.session import scratch_path
 from trellis.sources.edge_list import edge_line_rejects, parse_edge_lines
-from trellis.streaming.source import read_epochs, run_available, table_stream, write_epoch
+from trellis.streaming.source import aggregate_available, run_available, state_table, table_stream
+
 
 def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,26 +24,14 @@ def _table(folder: str, name: str) -> str:
 
 def resolve_vote_stream(spark: SparkSession, source: str, output: str, n_voters: int = 5,
                         default: int | None = 0, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-item decisions current while acknowledgements stream in from `source`.
+    """Per-item decisions from acknowledgements that stream in from `source`.
 
-    The stream's state holds the distinct voters of every (item, ballot, value), so a
-    micro-batch costs the rows it carries and the state that they touch, and a busy item is
-    spread over its ballots. What the touched groups prove is upserted into `<output>/decisions`.
-    The stream checkpoint at `<output>/_progress` holds both the read position and the state,
-    so a restart resumes without loss or double counting.
+    The state at `<output>/_progress` holds every distinct (item, ballot, value, voter), so rows
+    that are delivered again change nothing and a busy item is spread over its votes.
     """
-    acks = table_stream(spark, source, max_files_per_trigger)
-    support = acks.groupBy("item_id", "ballot", "value").agg(F.size(F.collect_set("voter")).alias("voters"))
-
-    def batch(rows: DataFrame, epoch: int) -> None:
-        write_epoch(proven_values(rows, n_voters), f"{output}/decisions", epoch, merge_proven)
-
-    run_available(support, batch, f"{output}/_progress", output_mode="update")
-    return current_decisions(spark, output, default)
-
-
-def current_decisions(spark: SparkSession, output: str, default: int | None = 0) -> DataFrame:
-    return decide_proven(read_epochs(spark, f"{output}/decisions", PROVEN_SCHEMA), default)
+    votes = table_stream(spark, source, max_files_per_trigger).groupBy("item_id", "ballot", "value", "voter").count()
+    aggregate_available(votes, f"{output}/_progress")
+    return resolve_votes(state_table(spark, f"{output}/_progress", votes.schema), n_voters, default)
 
 
 def vote_resolution_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -70,34 +59,19 @@ def edge_line_stream(spark: SparkSession, folder: str, output: str | None = None
     return ingest_edge_line_stream(spark, _table(folder, "edge_lines"), output)
 
 
-PAIR_SCHEMA = "page bigint, src_page bigint, links bigint, last_crawled timestamp"
-
-
 def link_count_stream(spark: SparkSession, source: str, output: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-page in-link counts kept while links stream in.
 
-    Each micro-batch stores its partial counts per (target, source) page pair; the
-    count table merges the partials, so distinct linking pages stay exact."""
-    def batch(rows: DataFrame, epoch: int) -> None:
-        partial = (rows.groupBy(F.col("dst_page").alias("page"), "src_page")
-                   .agg(F.count("*").alias("links"), F.max("crawled_at").alias("last_crawled")))
-        write_epoch(partial, f"{output}/pairs", epoch, _merge_pairs)
-
-    run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
-    return current_link_counts(spark, output)
-
-
-def _merge_pairs(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("page", "src_page").agg(F.sum("links").cast("bigint").alias("links"),
-                                                F.max("last_crawled").alias("last_crawled"))
-
-
-def current_link_counts(spark: SparkSession, output: str) -> DataFrame:
-    pairs = _merge_pairs(read_epochs(spark, f"{output}/pairs", PAIR_SCHEMA))
-    return pairs.groupBy("page").agg(F.sum("links").cast("bigint").alias("in_links"),
-                                     F.count("*").alias("in_pages"),
-                                     F.max("last_crawled").alias("last_crawled"))
+    The state counts links per (target, source) pair of pages: distinct linking pages stay exact
+    and a page that everything links to is spread over its sources."""
+    pairs = (table_stream(spark, source, max_files_per_trigger)
+             .groupBy(F.col("dst_page").alias("page"), "src_page")
+             .agg(F.count("*").alias("links"), F.max("crawled_at").alias("last_crawled")))
+    aggregate_available(pairs, f"{output}/_progress")
+    return (state_table(spark, f"{output}/_progress", pairs.schema).groupBy("page")
+            .agg(F.sum("links").cast("bigint").alias("in_links"), F.count("src_page").alias("in_pages"),
+                 F.max("last_crawled").alias("last_crawled")))
 
 
 def link_in_degree_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -105,31 +79,45 @@ def link_in_degree_stream(spark: SparkSession, folder: str, output: str | None =
     return link_count_stream(spark, _table(folder, "page_links"), output)
 
 
-EDGE_SCHEMA = "src bigint, dst bigint, first_listed timestamp"
-
-
 def friend_edge_stream(spark: SparkSession, source: str, output: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct friend edges, with the earliest listing time, kept while lists stream in."""
-    def batch(rows: DataFrame, epoch: int) -> None:
-        stamped = (rows.select(F.col("member_id").alias("src"), F.explode("friend_ids").alias("dst"),
-                               "listed_at")
-                   .filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
-                   .groupBy("src", "dst").agg(F.min("listed_at").alias("first_listed")))
-        write_epoch(stamped, f"{output}/edges", epoch, _merge_edges)
+    edges = (table_stream(spark, source, max_files_per_trigger)
+             .select(F.col("member_id").alias("src"), F.explode("friend_ids").alias("dst"), "listed_at")
+             .filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
+             .groupBy("src", "dst").agg(F.min("listed_at").alias("first_listed")))
+    aggregate_available(edges, f"{output}/_progress")
+    return state_table(spark, f"{output}/_progress", edges.schema)
 
-    run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
-    return current_friend_edges(spark, output)
 
+def friend_list_stream_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    output = output or scratch_path(spark, "friend-stream")
+    return friend_edge_stream(spark, _table(folder, "friend_lists"), output)
 
-def _merge_edges(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("src", "dst").agg(F.min("first_listed").alias("first_listed"))
 
+def leader_stream(spark: SparkSession, source: str, output: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """(id, leader, is_leader) of every node, kept while cables (end_a, end_b) stream in from `source`.
 
-def current_friend_edges(spark: SparkSession, output: str) -> DataFrame:
-    return _merge_edges(read_epochs(spark, f"{output}/edges", EDGE_SCHEMA))
+    `<output>/links` gains rows (id, leader), each saying that two nodes are connected. A micro-batch
+    looks up its own nodes there, joins only the pieces that its cables touch and appends what that
+    changed, so a cable inside a known piece adds nothing. Such rows stay true for good: a micro-batch
+    that was cut off halfway and runs again may repeat some of them, but can't spoil the result.
+    """
+    links, schema = f"{output}/links", "id bigint, leader bigint"
+    # the folder exists from the start, so that every micro-batch can read it
+    spark.createDataFrame([], schema).write.mode("append").parquet(links)
 
+    def batch(cables: DataFrame, epoch: int) -> None:
+        known = cables.sparkSession.read.schema(schema).parquet(links)
+        edges = cables.select(F.col("end_a").alias("src"), F.col("end_b").alias("dst"))
+        join_components(known, edges).write.mode("append").parquet(links)
 
-def friend_list_stream_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    output = output or scratch_path(spark, "friend-stream")
-    return friend_edge_stream(spark, _table(folder, "friend_lists"), output)
+    run_available(table_stream(spark, source, max_files_per_trigger), batch, f"{output}/_progress")
+    known = spark.read.schema(schema).parquet(links)
+    return component_leaders(known.select(F.col("id").alias("src"), F.col("leader").alias("dst")))
+
+
+def cable_leader_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    output = output or scratch_path(spark, "leader-stream")
+    return leader_stream(spark, _table(folder, "cables"), output)

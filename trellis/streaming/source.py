@@ -1,4 +1,4 @@
-"""Tables read as streams, and per-epoch deltas written by foreachBatch."""
+"""Tables read as streams, and the state that a stream keeps read as a table."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trellis.sinks.progress import committed_attempt, is_file, write_attempt
-
-FOLD = 16
+from trellis.sinks.progress import is_file
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,58 +26,32 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _written(spark: SparkSession, root: str, level: int, epoch: int) -> str | None:
-    return committed_attempt(spark, root, f"level{level}-", epoch)
+def aggregate_available(totals: DataFrame, checkpoint: str) -> None:
+    """Bring the state of `totals`, a streaming group-by, up to date with everything available now.
+
+    Read position and totals are both kept at `checkpoint` and move on together, so a later call
+    resumes after the last finished micro-batch and counts every row once. `state_table` reads the totals.
+    """
+    (totals.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Write one micro-batch's delta, unless that epoch was already committed, and fold full levels.
+def state_table(spark: SparkSession, checkpoint: str, schema: StructType) -> DataFrame:
+    """The totals at `checkpoint` as of the last finished micro-batch, in the columns of `schema`.
 
-    Level 0 holds the deltas. Once FOLD results of a level are complete, `fold` merges them into
-    one of the next level (rows of the same schema, for example sums per key), named by its last
-    epoch. Each row is thus rewritten once a level, and a batch looks at a few folders only,
-    however long the stream has run. Folded results stay in place and are no longer read.
+    `schema` is that of the streaming group-by: its keys, then its sums, counts, minima or maxima.
+    Empty if no row has arrived yet.
     """
-    spark = df.sparkSession
-    if not _written(spark, root, 0, epoch):
-        write_attempt(df, root, "level0-", epoch)
-    level, span = 1, FOLD
-    while (epoch + 1) % span == 0:
-        if not _written(spark, root, level, epoch):
-            step = span // FOLD
-            parts = [_written(spark, root, level - 1, e) for e in range(epoch + step - span, epoch + 1, step)]
-            write_attempt(fold(spark.read.schema(df.schema).parquet(*parts)), root, f"level{level}-", epoch)
-        level, span = level + 1, span * FOLD
-
-
-def committed_parts(spark: SparkSession, root: str) -> list[str]:
-    """The fewest folders that together hold every committed epoch once."""
-    parts, first = [], 0
-    while path := _written(spark, root, 0, first):
-        level, span = 1, FOLD
-        last = first
-        while first % span == 0 and (wider := _written(spark, root, level, first + span - 1)):
-            path, last = wider, first + span - 1
-            level, span = level + 1, span * FOLD
-        parts.append(path)
-        first = last + 1
-    return parts
-
-
-def read_epochs(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """All committed deltas under `root`, partly folded; empty when nothing is committed yet."""
-    parts = committed_parts(spark, root)
-    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
-
-
-def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> None:
-    """Process everything available now, in micro-batches, then stop.
-
-    Progress is kept at `checkpoint`, so a later call resumes after the last
-    committed batch.
+    if spark.read.format("state-metadata").load(checkpoint).isEmpty():
+        return spark.createDataFrame([], schema)
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF(*schema.names)
+
+
+def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available now to `batch`, in micro-batches, then stop.
+
+    Progress is kept at `checkpoint`, so a later call resumes after the last finished micro-batch.
+    One that was cut off is handed over again with the same rows and number.
     """
-    query = (stream.writeStream.foreachBatch(batch).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    (stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
