@@ -53,6 +53,24 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert not find_benchmark_passages(docs, benchmark.limit(0)).filter("contaminated").count()
 
 
+def test_benchmark_items_of_every_length(spark):
+    rng = random.Random(2)
+    items = [(f"i{n}", " ".join(rng.choice("abcdefgh") * 2 + str(n) for _ in range(n))) for n in range(1, 14)]
+    texts = [" ".join(rng.choice(items)[1] if rng.random() < 0.2 else f"{rng.choice('abcdefgh') * 2}{rng.randrange(1, 14)}"
+                      for _ in range(40)) for _ in range(60)]
+    found = find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                                    spark.createDataFrame(items, "item_id string, text string"))
+    for r in found.collect():
+        words, hit, ids = item_words(r.text), set(), set()
+        for item, text in items:
+            for window in windows_of(text, 10):
+                for i in range(len(words) - len(window) + 1):
+                    if tuple(words[i:i + len(window)]) == window:
+                        hit.update(range(i, i + len(window)))
+                        ids.add(item)
+        assert (r.n_hit, r["items"]) == (len(hit), sorted(ids))
+
+
 def test_quality_measures_and_furniture(spark, docs, no_docs):
     many = with_repeats_and_null_ids(docs).withColumn("KEPT", F.lit(1))
     for r in apply_quality_rules(many).collect():

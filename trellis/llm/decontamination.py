@@ -12,6 +12,9 @@ hashed and thinned out inside their rows, and only fingerprints are joined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,23 +59,42 @@ def _windows_near(hashes: Column, hits: Column, window: int) -> Column:
         F.xxhash64(*[F.get(hashes, i + k) for k in range(window)]).alias("hash"), i.alias("start")))
 
 
-def _occurrences(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(doc_key, item_id, start, end) of each window of `items` (item_id, hashes) found in `docs` (doc_key, text)."""
-    ours = materialize(items.select(F.explode(winnowed(F.col("hashes"), window)).alias("run"))
-                       .select("run.hash").distinct())
-    runs = docs.select("doc_key", F.explode(let(
-        word_hashes(words_of(F.col("text"))), lambda hashes: winnowed(hashes, window))).alias("run"))
-    hits = materialize(runs.select("doc_key", "run.hash", "run.at")
-                       .join(broadcast_if(ours, ours.count()), "hash", "left_semi")
-                       .groupBy("doc_key").agg(F.collect_set("at").alias("hits")))
+def _for_widths(widths: list[int], runs: Callable[[int], Column]) -> Column:
+    """One array of the structs in `runs(width)` of every width, each with its width."""
+    arrays = [F.transform(runs(width), lambda run: run.withField("width", F.lit(width))) for width in widths]
+    return F.flatten(F.array(*arrays)) if len(arrays) > 1 else arrays[0]
+
+
+def _occurrences(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """(doc_key, item_id, start, end) of each window of `items` (item_id, hashes, width) found in `docs` (doc_key, text).
+
+    All widths are looked for at once, so `docs` is read as often for ten as for one.
+    """
+    def of_items(runs: Callable[[int], Column]) -> DataFrame:
+        """The exploded `runs(width)` of the items of every width."""
+        parts = [items.filter(F.col("width") == width).select("item_id", "width", F.explode(runs(width)).alias("run"))
+                 for width in widths]
+        return reduce(DataFrame.unionByName, parts)
+
+    ours = materialize(of_items(lambda width: winnowed(F.col("hashes"), width)).select("width", "run.hash").distinct())
+    runs = docs.select("doc_key", F.explode(let(word_hashes(words_of(F.col("text"))), lambda hashes: _for_widths(
+        widths, lambda width: winnowed(hashes, width)))).alias("run"))
+    hits = materialize(runs.select("doc_key", "run.width", "run.hash", "run.at")
+                       .join(broadcast_if(ours, ours.count()), ["width", "hash"], "left_semi")
+                       .groupBy("doc_key").agg(F.collect_set(F.struct("width", "at")).alias("hits")))
     size = hits.agg(F.sum(F.size("hits"))).first()[0] or 0
+
+    def hits_of(width: int) -> Column:
+        return F.transform(F.filter("hits", lambda hit: hit["width"] == width), lambda hit: hit["at"])
+
     near = (docs.join(broadcast_if(hits, size), "doc_key")
-            .select("doc_key", F.explode(let(word_hashes(words_of(F.col("text"))), lambda hashes: _windows_near(
-                hashes, F.col("hits"), window))).alias("w"))
-            .select("doc_key", "w.hash", "w.start"))
-    wanted = materialize(items.select("item_id", F.explode(run_hashes(F.col("hashes"), window)).alias("hash")).distinct())
-    return (near.join(broadcast_if(wanted, wanted.count()), "hash")
-            .select("doc_key", "item_id", "start", (F.col("start") + window).alias("end")))
+            .select("doc_key", F.explode(let(word_hashes(words_of(F.col("text"))), lambda hashes: _for_widths(
+                widths, lambda width: _windows_near(hashes, hits_of(width), width)))).alias("w"))
+            .select("doc_key", "w.width", "w.hash", "w.start"))
+    wanted = materialize(of_items(lambda width: run_hashes(F.col("hashes"), width))
+                         .select("item_id", "width", F.col("run").alias("hash")).distinct())
+    return (near.join(broadcast_if(wanted, wanted.count()), ["width", "hash"])
+            .select("doc_key", "item_id", "start", (F.col("start") + F.col("width")).alias("end")))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -87,12 +109,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     key = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text")).alias("doc_key")
     texts = docs.select(key, F.col("text").cast("string").alias("text"))
     items = (benchmark.select(F.col("item_id").cast("string"), word_hashes(words_of(F.col("text"))).alias("hashes"))
-             .withColumn("window", F.least(F.size("hashes"), F.lit(window)))
-             .filter((F.col("window") > 0) & F.col("item_id").isNotNull()))
-    found = texts.filter(F.lit(False)).select("doc_key", F.lit("").alias("item_id"), F.lit(0).alias("start"),
-                                              F.lit(0).alias("end"))
-    for (width,) in items.select("window").distinct().collect():  # at most `window` widths
-        found = found.unionByName(_occurrences(texts, items.filter(F.col("window") == width), width))
+             .withColumn("width", F.least(F.size("hashes"), F.lit(window)))
+             .filter((F.col("width") > 0) & F.col("item_id").isNotNull()))
+    widths = sorted(row["width"] for row in items.select("width").distinct().collect())  # at most `window`
+    found = _occurrences(texts, items, widths or [window])
 
     covered = F.aggregate(
         F.array_sort("spans"), F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
