@@ -21,23 +21,30 @@ from trellis.sources.tables import read_table
 
 # Rows of text that a Python worker holds at once.
 BATCH_ROWS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Let the session hand texts to Python workers in batches of at most BATCH_ROWS rows."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
-        spark.conf.set(key, BATCH_ROWS)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier scores at least 0.5."""
+    """Documents that the quality classifier scores at least 0.5.
+
+    Each row is judged by its text alone, so repeated rows share their fate; a null text is empty.
+    """
     bound_batches(spark)
     return score_quality(docs, quality_model(spark, folder)).filter("predicted = 1").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds, and without those left blank by that."""
+    """Documents without the lines that an earlier document holds, and without those left blank by that.
+
+    Rows of one doc_id are one document, and rows without an id are the last one. A null text becomes empty
+    and stays: it lost no line.
+    """
     bound_batches(spark)
     left = drop_repeated_lines(docs)
     return (left.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
@@ -56,13 +63,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any benchmark passage."""
+    """Documents without any benchmark passage; each row is judged by its text, and null texts stay."""
     found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
     return found.filter(~F.col("contaminated")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents in sequences of at most 1024 tokens, with their token ids."""
+    """The pieces of all documents in sequences of at most 1024 tokens, with their token ids.
+
+    Repeated rows are packed once each; a null or empty text is its end token alone.
+    """
     bound_batches(spark)
     return pack_documents(docs)
 
@@ -78,9 +88,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages applied to the documents of `folder`; results between them go to the checkpoint folder."""
-    docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name}")
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    docs, batch_rows = read_table(spark, folder, "documents"), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            path = scratch_path(spark, f"corpus-{name}")
+            stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_rows)
     return docs
