@@ -110,15 +110,22 @@ def _bags(described: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(described), np.cumsum([0, *sizes[:-1]])
 
 
-def fit_quality(labelled: DataFrame, rounds: int = 30, batch: int = 64, seed: int = 0) -> QualityModel:
+def fit_quality(labelled: DataFrame, rounds: int = 30, batch: int = 64, seed: int = 0,
+                passages: int = 128) -> QualityModel:
     """Learn from `labelled` (text, label), whose rows the caller has bounded; label 1 is good.
 
     The passages are described by Spark tasks and the few thousand weights are learned from
-    their descriptions here, by Adam. Without rows every text scores 0.5.
+    their descriptions here, by Adam. A text with more than `passages` passages gives that many,
+    spread evenly from its first to its last, so the memory needed doesn't grow with the texts'
+    lengths. Without rows every text scores 0.5.
     """
+    def sample(text):
+        found = describe_passages(text)
+        return found if len(found) <= passages else found[np.linspace(0, len(found) - 1, passages).astype(int)]
+
     def described(batches):
         for rows in batches:
-            yield pd.DataFrame({"bag": [describe_passages(text).tobytes() for text in rows["text"]],
+            yield pd.DataFrame({"bag": [sample(text).tobytes() for text in rows["text"]],
                                 "label": rows["label"]})
 
     found = labelled.mapInPandas(described, "bag binary, label int").toArrow().to_pydict()
