@@ -1,5 +1,6 @@
 """Friend suggestion and vote reconciliation on small hand-made tables."""
 
+import random
 from collections import Counter
 from itertools import permutations
 
@@ -39,6 +40,30 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert salted == {(x, y, c) for (x, y), c in brute.items()}
 
 
+def test_pairs_are_counted_where_the_lists_arrive(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (2, 4)], "src bigint, dst bigint")
+    for found in (fr.mutual_friend_counts(edges), fr.friend_candidates(edges), fr.sampled_mutual_friend_counts(edges)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # the last exchange moves lists; one for the count would move every pair
+        last = next(line for line in plan.splitlines() if "Exchange" in line)
+        assert "(id#" in last and "share#" in last and "REPARTITION" in last
+
+
+def test_users_in_many_lists_and_distant_ids(spark, monkeypatch):
+    monkeypatch.setattr(fr, "PAIRS_PER_SHARE", 25)
+    draw = random.Random(5)
+    ids = [-(1 << 63), -(1 << 32) - 1, -1, 0, 1, (1 << 31) - 1, 1 << 31, (1 << 32) - 1, 1 << 32, 1009000999762, (1 << 63) - 1]
+    rows = [(owner, draw.sample(ids, 4) + [7]) for owner in [*ids, *range(100, 130)]]
+    edges = fr.friend_edges(spark.createDataFrame(rows, "member_id bigint, friend_ids array<bigint>"))
+    brute = Counter()
+    for owner, friends in rows:
+        brute.update(permutations(set(friends) - {owner}, 2))
+    assert {tuple(r) for r in fr.mutual_friend_counts(edges, block_size=2).collect()} == {(*p, c) for p, c in brute.items()}
+    listed = {(owner, friend) for owner, friends in rows for friend in friends}
+    assert sorted(map(tuple, fr.friend_candidates(edges, block_size=2).collect())) == sorted(
+        (*p, c) for p, c in brute.items() if p not in listed)
+
+
 def test_dirty_adjacency_lines(spark):
     # made-up dirty lines: blanks, tabs, a letter in an id, an empty item, a value beyond 64 bits
     lines = ["  9  1,2 ", "\t", "", "3 x4", "5 1,,2", "6 99999999999999999999", "7 7,7", "-2"]
