@@ -1,19 +1,14 @@
 """Connected components labelled by their largest vertex id.
 
-Star contraction (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014),
-with "largest" in place of "smallest". Undirected edges are kept as (a, b) with
-a < b; M(u) is the largest of u and its larger neighbours.
-
-  large star: every edge (a, b) becomes (a, M(b));
-  small star: every edge (a, b) becomes (b, M(a)) when b != M(a), and each a with a
-              larger neighbour also gets (a, M(a)).
-
-Both steps keep connectivity; repeated in turn they reach a forest of stars whose
-centres are the component maxima, which is reached in O(log² n) rounds. Every step
-is a group-by with partial aggregation and an equi-join on a key with one row on the
-small side, so a hub vertex is split by adaptive skew-join handling rather than
-collected in one task. A round refers to the previous edge set several times, so
-each round's edges are checkpointed: the next plan then starts from a plain scan.
+Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): each round draws an order of the
+vertices, and every vertex moves to the first of itself and its neighbours, then once more to where
+that one moved. Edges follow their ends; those whose ends met go, and so do repeated ones. A constant
+share of the vertices is expected to vanish in each round, whatever the graph looks like and however its ids
+are laid out, so O(log n) rounds leave one vertex of each component. Following the moves from the
+last round back to the first then tells where every vertex ended.
+
+Every step is a group-by with partial aggregation or an equi-join on a key with one row on the
+small side, so a hub vertex is split by adaptive skew-join handling rather than collected in one task.
 """
 
 from __future__ import annotations
@@ -23,62 +18,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import RoundState, broadcast_if, materialize
+from trellis.operators.iterate import looked_up, materialize
 
 
-def _largest_above(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.max("b").alias("m"), F.count("*").alias("c"))
+def _moves(edges: DataFrame, count: int, draw: int) -> DataFrame:
+    """(id, to) for both ends of every edge (a, b): where the order number `draw` moves them."""
+    def place(vertex: str):
+        return F.xxhash64(vertex, F.lit(draw))
 
+    sides = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
+                              F.struct(F.col("b").alias("id"), F.col("a").alias("other"))))
+    first = (edges.select(sides.alias("side")).select("side.*")
+             .groupBy("id").agg(F.max_by("other", place("other")).alias("other")))
+    once = first.select("id", F.when(place("other") > place("id"), F.col("other")).otherwise(F.col("id")).alias("to"))
+    once = once.persist(StorageLevel.MEMORY_AND_DISK)
+    then = once.select(F.col("id").alias("to"), F.col("to").alias("then"))
+    moves = materialize(once.join(looked_up(then, 2 * count), "to").select("id", F.col("then").alias("to")))
+    once.unpersist()
+    return moves
 
-def _large_star(edges: DataFrame, top: DataFrame, n: int) -> DataFrame:
-    tops = broadcast_if(top.select(F.col("a").alias("b"), F.col("m").alias("mb")), n)
-    return (edges.join(tops, "b", "left")
-            .select("a", F.coalesce("mb", "b").alias("b")).distinct())
 
-
-def _small_star(edges: DataFrame, top: DataFrame, n: int) -> DataFrame:
-    tops = top.select("a", F.col("m").alias("ma"))
-    moved = (edges.join(broadcast_if(tops, n), "a")
-             .filter(F.col("b") != F.col("ma"))
-             .select(F.col("b").alias("a"), F.col("ma").alias("b")))
-    return moved.unionByName(tops.select("a", F.col("ma").alias("b"))).distinct()
-
-
-def _is_star_forest(top: DataFrame) -> bool:
-    """Every vertex with a larger neighbour has exactly one, and that one has none."""
-    centres = top.select(F.col("a").alias("m"))
-    stats = (top.join(centres.withColumn("inner", F.lit(1)), "m", "left")
-             .agg(F.max("c").alias("most"), F.count("inner").alias("chained")).first())
-    return stats["most"] is None or (stats["most"] == 1 and stats["chained"] == 0)
-
-
-def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None,
-                      checkpoint_interval: int = 1) -> DataFrame:
+def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None) -> DataFrame:
     """(id, leader, is_leader): leader is the largest id connected to id, ignoring direction.
 
     `edges` has columns src, dst; vertices are their endpoints plus `all_vertices` (id).
     """
+    left = materialize(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                       .filter(F.col("a") < F.col("b")).distinct())
+    rounds: list[tuple[DataFrame, int]] = []
+    while count := left.count():
+        moves = _moves(left, count, len(rounds))
+        rounds.append((moves, 2 * count))
+        a, b = (looked_up(moves.select(F.col("id").alias(end), F.col("to").alias(f"{end}_to")), 2 * count) for end in "ab")
+        left = materialize(left.join(a, "a").join(b, "b").filter("a_to <> b_to").select(
+            F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
+
     ids = endpoint_vertices(edges.select("src", "dst"), extra=all_vertices)
-    pairs = (edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-             .filter(F.col("a") < F.col("b")).distinct())
-    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
-    n = ids.count()
-    state = RoundState(pairs, interval=checkpoint_interval)
-    top = _largest_above(state.df).persist(StorageLevel.MEMORY_AND_DISK)
-    while not _is_star_forest(top):
-        contracted = _large_star(state.df, top, n)
-        state.advance(_small_star(contracted, _largest_above(contracted), n))
-        state.settle()
-        top.unpersist()
-        top = _largest_above(state.df).persist(StorageLevel.MEMORY_AND_DISK)
-    leaders = top.select(F.col("a").alias("id"), F.col("m").alias("leader"))
-    result = materialize(ids.join(broadcast_if(leaders, n), "id", "left")
-                         .select("id", F.coalesce("leader", "id").alias("leader"))
-                         .withColumn("is_leader", F.col("id") == F.col("leader")))
-    ids.unpersist()
-    top.unpersist()
-    state.release()
-    return result
+    if not rounds:
+        return materialize(ids.select("id", F.col("id").alias("leader"), F.lit(True).alias("is_leader")))
+    ended, rows = rounds[-1]
+    for moves, more in reversed(rounds[:-1]):
+        later = looked_up(ended.select(F.col("id").alias("to"), F.col("to").alias("end")), rows)
+        ended, rows = moves.join(later, "to", "left").select("id", F.coalesce("end", "to").alias("to")), more
+    ended = materialize(ended)
+    leaders = ended.groupBy("to").agg(F.max("id").alias("leader"))
+    named = ended.join(looked_up(leaders, rows), "to").select("id", "leader")
+    return materialize(ids.join(looked_up(named, rows), "id", "left")
+                       .select("id", F.coalesce("leader", "id").alias("leader"))
+                       .withColumn("is_leader", F.col("id") == F.col("leader")))
 
 
 def join_components(known: DataFrame, edges: DataFrame) -> DataFrame:
@@ -94,10 +81,10 @@ def join_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     n = ends.count()
 
     def with_next(ends: DataFrame) -> DataFrame:
-        at = broadcast_if(ends.select(F.col("leader").alias("id")).distinct(), n)
+        at = looked_up(ends.select(F.col("leader").alias("id")).distinct(), n)
         steps = (known.join(at, "id", "left_semi").groupBy(F.col("id").alias("leader"))
                  .agg(F.max("leader").alias("next")))
-        return materialize(ends.join(broadcast_if(steps, n), "leader", "left"))
+        return materialize(ends.join(looked_up(steps, n), "leader", "left"))
 
     moved = with_next(ends).withColumn("first", F.col("next"))
     while not moved.filter(F.col("next") > F.col("leader")).isEmpty():
@@ -105,10 +92,10 @@ def join_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     ends = moved.select("id", "first", "leader")
 
     src, dst = (ends.select(F.col("id").alias(end), F.col("leader").alias(f"{end}_leader")) for end in ("src", "dst"))
-    between = (edges.join(broadcast_if(src, n), "src").join(broadcast_if(dst, n), "dst")
+    between = (edges.join(looked_up(src, n), "src").join(looked_up(dst, n), "dst")
                .select(F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst")))
     joined = component_leaders(between, ends.select("leader")).select(F.col("id").alias("old"), "leader")
-    of_ends = (ends.withColumnRenamed("leader", "old").join(broadcast_if(joined, n), "old")
+    of_ends = (ends.withColumnRenamed("leader", "old").join(looked_up(joined, n), "old")
                .filter(~F.col("leader").eqNullSafe(F.col("first"))).select("id", "leader"))
     of_leaders = joined.filter(F.col("old") != F.col("leader")).select(F.col("old").alias("id"), "leader")
     return of_ends.unionByName(of_leaders).distinct()
