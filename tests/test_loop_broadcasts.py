@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
+from trellis.operators.spanning import minimum_spanning_forest
 
 MOST, VERTICES = 20_000, 30_000
 
@@ -26,3 +27,9 @@ def test_component_leaders(spark, broadcast_rows):
     found = component_leaders(pairs(spark))
     assert found.filter("leader = id + id % 2 AND is_leader = (id % 2 = 0)").count() == found.count() == VERTICES
     assert max(broadcast_rows, default=0) <= MOST
+
+
+def test_minimum_spanning_forest(spark, broadcast_rows):
+    edges = pairs(spark).filter("src < dst").withColumn("weight", F.lit(1).cast("bigint"))
+    assert minimum_spanning_forest(edges).count() == VERTICES // 2
+    assert max(broadcast_rows, default=0) <= MOST

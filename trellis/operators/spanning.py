@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import RoundState, broadcast_if, materialize
+from trellis.operators.iterate import RoundState, looked_up, materialize
 from trellis.operators.trees import cheapest_replacements, root_trees
 
 
@@ -66,7 +66,7 @@ def min_outgoing_edges(edges: DataFrame, labels: DataFrame | None = None) -> Dat
 
 
 def _jump(pointers: DataFrame, n: int) -> DataFrame:
-    hop = broadcast_if(pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next"),
+    hop = looked_up(pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("next"),
                                        F.col("depth").alias("more")), n)
     return pointers.join(hop, "ptr").select("component", F.col("next").alias("ptr"),
                                             (F.col("depth") + F.col("more")).alias("depth"))
@@ -77,7 +77,7 @@ def _roots(picks: DataFrame, n: int) -> DataFrame:
     pointers = picks.select("component", F.col("other").alias("ptr"), "has_dst")
     back = pointers.select(F.col("component").alias("ptr"), F.col("ptr").alias("back"))
     is_root = (F.col("back") == F.col("component")) & F.col("has_dst")
-    rooted = (pointers.join(broadcast_if(back, n), "ptr", "left")
+    rooted = (pointers.join(looked_up(back, n), "ptr", "left")
               .select("component", F.when(is_root, F.col("component")).otherwise(F.col("ptr")).alias("ptr"),
                       F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth")))
     # each step is checkpointed, so the next plan starts from a plain scan instead of
@@ -117,7 +117,7 @@ def merge_rounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
                                     .withColumn("round", F.lit(len(chosen))))
         ra = roots.select(F.col("component").alias("ca"), F.col("root").alias("ra"))
         rb = roots.select(F.col("component").alias("cb"), F.col("root").alias("rb"))
-        relabelled = (state.df.join(broadcast_if(ra, n), "ca", "left").join(broadcast_if(rb, n), "cb", "left")
+        relabelled = (state.df.join(looked_up(ra, n), "ca", "left").join(looked_up(rb, n), "cb", "left")
                       .select(F.coalesce("ra", "ca").alias("ca"), F.coalesce("rb", "cb").alias("cb"),
                               "weight", "src", "dst")
                       .filter(F.col("ca") != F.col("cb")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import ring_edges, symmetrize
-from trellis.operators.iterate import broadcast_if, steady_union, stored
+from trellis.operators.iterate import looked_up, steady_union, stored
 
 
 def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
     size = both.count()
     roots = leaders.filter("id = leader").select(F.col("id").alias("ring_id"))
     first = both.groupBy(F.col("src").alias("ring_id")).agg(F.min("dst").alias("first")).join(roots, "ring_id")
-    steps = (turns.join(broadcast_if(first, size), "ring_id", "left")
+    steps = (turns.join(looked_up(first, size), "ring_id", "left")
              .withColumn("onward", F.col("first").isNull() | (F.col("dst") != F.col("first")))  # else the walk ends
              .select(F.col("src").alias("a"), F.col("ring_id").alias("b"),
                      F.when(F.col("onward"), F.col("ring_id")).alias("to_a"), F.when(F.col("onward"), F.col("dst")).alias("to_b"),
@@ -42,7 +42,7 @@ def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
     while steps.filter("to_a IS NOT NULL").count():
         ahead = steps.select(F.col("a").alias("to_a"), F.col("b").alias("to_b"), F.col("to_a").alias("next_a"),
                              F.col("to_b").alias("next_b"), F.col("left").alias("more"))
-        moved = (steps.filter("to_a IS NOT NULL").join(broadcast_if(ahead, size), ["to_a", "to_b"])
+        moved = (steps.filter("to_a IS NOT NULL").join(looked_up(ahead, size), ["to_a", "to_b"])
                  .select("a", "b", F.col("next_a").alias("to_a"), F.col("next_b").alias("to_b"),
                          (F.col("left") + F.col("more")).alias("left")))
         steps = stored(steady_union(moved, steps.filter("to_a IS NULL")))
@@ -50,7 +50,7 @@ def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
     pairs = steps.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(down, F.min("left").alias("up"))
     tree = pairs.select("down.id", "down.parent", (-F.col("down.left")).alias("enter"), (-F.col("up")).alias("leave"),
                         F.expr("(down.left - up + 1) div 2").alias("below"))
-    return stored(tree.join(broadcast_if(leaders.select("id", "leader"), size), "id"))
+    return stored(tree.join(looked_up(leaders.select("id", "leader"), size), "id"))
 
 
 def _is_above(goal: str) -> Column:
@@ -66,10 +66,10 @@ def cheapest_replacements(tree: DataFrame, others: DataFrame) -> DataFrame:
     n = tree.count()
     ranges = tree.select(F.col("id").alias("above"), "enter", "leave")
     lifts = []  # the vertex 1, 2, 4, ... edges further up; no roots
-    lift = stored(tree.select("id", F.col("parent").alias("above")).join(broadcast_if(ranges, n), "above"))
+    lift = stored(tree.select("id", F.col("parent").alias("above")).join(looked_up(ranges, n), "above"))
     while rows := lift.count():
         lifts.append((lift, rows))
-        upper = broadcast_if(lift.select(F.col("id").alias("above"), F.col("above").alias("top"), "enter", "leave"), rows)
+        upper = looked_up(lift.select(F.col("id").alias("above"), F.col("above").alias("top"), "enter", "leave"), rows)
         lift = stored(lift.select("id", "above").join(upper, "above").select(
             "id", F.col("top").alias("above"), "enter", "leave"))
 
@@ -77,20 +77,20 @@ def cheapest_replacements(tree: DataFrame, others: DataFrame) -> DataFrame:
     ends = F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("goal")),
                              F.struct(F.col("dst").alias("id"), F.col("src").alias("goal"))))
     entered = tree.select(F.col("id").alias("goal"), F.col("enter").alias("at"))
-    own = broadcast_if(tree.select("id", "enter", "leave"), n)
+    own = looked_up(tree.select("id", "enter", "leave"), n)
     # a root is entered before all others; a vertex above the goal has no edge on the path
     climbers = stored(
-        others.select(edge, ends.alias("end")).select("edge", "end.*").join(broadcast_if(entered, n), "goal", "left")
+        others.select(edge, ends.alias("end")).select("edge", "end.*").join(looked_up(entered, n), "goal", "left")
         .withColumn("at", F.coalesce("at", F.lit(-(1 << 62)))).join(own, "id").filter(~_is_above("at")).select("id", "at", "edge"))
     covered = []
     for lift, rows in reversed(lifts):
-        climbers = stored(climbers.join(broadcast_if(lift, rows), "id", "left").withColumn(
+        climbers = stored(climbers.join(looked_up(lift, rows), "id", "left").withColumn(
             "climbs", F.coalesce(~_is_above("at"), F.lit(False))).select("id", "above", "climbs", "at", "edge"))
         covered.append(_least(climbers.filter("climbs").select("id", "edge")))
         climbers = climbers.select(F.when(F.col("climbs"), F.col("above")).otherwise(F.col("id")).alias("id"), "at", "edge")
     found = covered[0] if covered else None
     for (lift, rows), shorter in zip(reversed(lifts[:-1]), covered[1:]):
-        upper = found.join(broadcast_if(lift.select("id", "above"), rows), "id").select(F.col("above").alias("id"), "edge")
+        upper = found.join(looked_up(lift.select("id", "above"), rows), "id").select(F.col("above").alias("id"), "edge")
         found = stored(_least(steady_union(found, upper, shorter)))
     last = climbers.select("id", "edge")  # the edge below the vertex where both sides of the path meet
     return _least(found.unionByName(last) if found else last)
