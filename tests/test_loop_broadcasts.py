@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
+from trellis.operators.pagerank import pagerank
 from trellis.operators.spanning import minimum_spanning_forest
 
 MOST, VERTICES = 20_000, 30_000
@@ -33,3 +34,9 @@ def test_minimum_spanning_forest(spark, broadcast_rows):
     edges = pairs(spark).filter("src < dst").withColumn("weight", F.lit(1).cast("bigint"))
     assert minimum_spanning_forest(edges).count() == VERTICES // 2
     assert max(broadcast_rows, default=0) <= MOST
+
+
+def test_pagerank(spark, broadcast_rows):
+    ranks = pagerank(pairs(spark), iterations=2)
+    assert ranks.filter(F.abs(F.col("rank") * VERTICES - 1) < 1e-9).count() == VERTICES
+    assert max(broadcast_rows, default=0) <= MOST
