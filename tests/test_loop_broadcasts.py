@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
 from trellis.operators.pagerank import pagerank
+from trellis.operators.paths import hop_limited_distances
 from trellis.operators.spanning import minimum_spanning_forest
 
 MOST, VERTICES = 20_000, 30_000
@@ -40,3 +41,9 @@ def test_pagerank(spark, broadcast_rows):
     ranks = pagerank(pairs(spark), iterations=2)
     assert ranks.filter(F.abs(F.col("rank") * VERTICES - 1) < 1e-9).count() == VERTICES
     assert max(broadcast_rows, default=0) <= MOST
+
+
+def test_distances(spark, broadcast_rows):
+    star = spark.range(2, VERTICES + 1).select(F.lit(1).cast("bigint").alias("src"), F.col("id").alias("dst"), F.lit(1).cast("bigint").alias("weight"))
+    assert hop_limited_distances(star, 1, 2).filter("dist = 1").count() == VERTICES - 1
+    assert max(broadcast_rows, default=0) <= MOST
