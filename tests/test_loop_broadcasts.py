@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trellis.operators.components import component_leaders
+from trellis.operators.cores import core_numbers
 from trellis.operators.pagerank import pagerank
 from trellis.operators.paths import hop_limited_distances
 from trellis.operators.spanning import minimum_spanning_forest
@@ -47,3 +48,8 @@ def test_distances(spark, broadcast_rows):
     star = spark.range(2, VERTICES + 1).select(F.lit(1).cast("bigint").alias("src"), F.col("id").alias("dst"), F.lit(1).cast("bigint").alias("weight"))
     assert hop_limited_distances(star, 1, 2).filter("dist = 1").count() == VERTICES - 1
     assert max(broadcast_rows, default=0) <= MOST
+
+
+def test_core_numbers(spark, broadcast_rows):
+    assert core_numbers(pairs(spark)).filter("core = 1").count() == VERTICES
+    assert max(broadcast_rows, default=0) <= MOST
