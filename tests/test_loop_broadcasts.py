@@ -8,6 +8,7 @@ from trellis.operators.cores import core_numbers
 from trellis.operators.pagerank import pagerank
 from trellis.operators.paths import hop_limited_distances
 from trellis.operators.spanning import minimum_spanning_forest
+from trellis.operators.strong import strong_components
 
 MOST, VERTICES = 20_000, 30_000
 
@@ -53,3 +54,8 @@ def test_distances(spark, broadcast_rows):
 def test_core_numbers(spark, broadcast_rows):
     assert core_numbers(pairs(spark)).filter("core = 1").count() == VERTICES
     assert max(broadcast_rows, default=0) <= MOST
+
+
+def test_strong_components(spark, broadcast_rows):
+    assert strong_components(pairs(spark)).filter("component = id + id % 2").count() == VERTICES
+    assert max(broadcast_rows, default=0) <= MOST

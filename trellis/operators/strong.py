@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators.graph import degrees, vertices
 from trellis.operators.hubs import SplitEdges
-from trellis.operators.iterate import BROADCAST_VERTEX_ROWS, RoundState, broadcast_if, materialize
+from trellis.operators.iterate import RoundState, looked_up, materialize
 from trellis.operators.paths import reachable
 
 
@@ -29,11 +29,9 @@ def spread_greatest(edges: DataFrame, start: DataFrame) -> DataFrame:
     growing = state.df.filter("grew").count()
     while growing:
         sent = split.senders(state.df.filter("grew").select(F.col("id").alias("src"), F.col("label").alias("sent")))
-        if growing + split.extra <= BROADCAST_VERTEX_ROWS:
-            sent = F.broadcast(sent)
-        offers = (sent.join(split.edges, ["src", "block"]).groupBy(F.col("dst").alias("id")).agg(F.max("sent").alias("sent")))
+        offers = (looked_up(sent, growing + split.extra).join(split.edges, ["src", "block"]).groupBy(F.col("dst").alias("id")).agg(F.max("sent").alias("sent")))
         grew = F.coalesce(F.col("sent") > F.col("label"), F.col("sent").isNotNull())
-        pending = state.advance(state.df.drop("grew").join(offers, "id", "left").select(
+        pending = state.advance(state.df.drop("grew").join(offers.hint("shuffle_hash"), "id", "left").select(
             "id", F.greatest("label", "sent").alias("label"), grew.alias("grew")))
         growing = pending.filter("grew").count()
         state.settle()
@@ -51,17 +49,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
         label = F.struct(F.least("in_degree", "out_degree").alias("links"), F.xxhash64("id").alias("draw"), F.col("id").alias("id"))
         colours = spread_greatest(left, degrees(left).select("id", label.alias("label")))
         colour = colours.select("id", F.col("label.id").alias("root"))
-        ends = [broadcast_if(colour.select(F.col("id").alias(end), F.col("root").alias(f"{end}_root")), n) for end in ("src", "dst")]
+        ends = [looked_up(colour.select(F.col("id").alias(end), F.col("root").alias(f"{end}_root")), n) for end in ("src", "dst")]
         inside = materialize(left.join(ends[0], "src").join(ends[1], "dst").filter("src_root = dst_root").select("src", "dst"))
         roots = colour.select("id", F.when(F.col("id") == F.col("root"), F.col("root")).alias("label"))
         closed = spread_greatest(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")), roots).filter(
             "label IS NOT NULL").select("id", F.col("label").alias("root"))
         found = found.unionByName(closed)
-        gone = [broadcast_if(closed.select(F.col("id").alias(end)), n) for end in ("src", "dst")]
+        gone = [looked_up(closed.select(F.col("id").alias(end)), n) for end in ("src", "dst")]
         left = materialize(inside.join(gone[0], "src", "left_anti").join(gone[1], "dst", "left_anti"))
     names = found.groupBy("root").agg(F.max("id").alias("component"))
-    named = found.join(broadcast_if(names, n), "root").select("id", "component")
-    return materialize(ids.join(broadcast_if(named, n), "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+    named = found.join(looked_up(names, n), "root").select("id", "component")
+    return materialize(ids.join(looked_up(named, n), "id", "left").select("id", F.coalesce("component", "id").alias("component")))
 
 
 def regions(edges: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def regions(edges: DataFrame) -> DataFrame:
     if core is None:
         return found.withColumn("region", F.lit("other"))
     n, flipped = found.count(), edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    after, before = (broadcast_if(reachable(way, core["component"]).filter("reached").select("id", F.lit(True).alias(name)), n)
+    after, before = (looked_up(reachable(way, core["component"]).filter("reached").select("id", F.lit(True).alias(name)), n)
                      for way, name in ((edges, "after"), (flipped, "before")))
     region = (F.when(F.col("component") == core["component"], "core").when(F.col("before"), "in")
               .when(F.col("after"), "out").otherwise("other"))
