@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import looked_up, materialize
+from trellis.operators.iterate import fit_shuffles, looked_up, materialize, restores_shuffles
 
 
 def _moves(edges: DataFrame, count: int, draw: int) -> DataFrame:
@@ -38,6 +38,7 @@ def _moves(edges: DataFrame, count: int, draw: int) -> DataFrame:
     return moves
 
 
+@restores_shuffles
 def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None) -> DataFrame:
     """(id, leader, is_leader): leader is the largest id connected to id, ignoring direction.
 
@@ -47,12 +48,15 @@ def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None) -
                        .filter(F.col("a") < F.col("b")).distinct())
     rounds: list[tuple[DataFrame, int]] = []
     while count := left.count():
+        fit_shuffles(left, count)
         moves = _moves(left, count, len(rounds))
         rounds.append((moves, 2 * count))
         a, b = (looked_up(moves.select(F.col("id").alias(end), F.col("to").alias(f"{end}_to")), 2 * count) for end in "ab")
         left = materialize(left.join(a, "a").join(b, "b").filter("a_to <> b_to").select(
             F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
 
+    if rounds:
+        fit_shuffles(edges, rounds[0][1])
     ids = endpoint_vertices(edges.select("src", "dst"), extra=all_vertices)
     if not rounds:
         return materialize(ids.select("id", F.col("id").alias("leader"), F.lit(True).alias("is_leader")))
@@ -68,6 +72,7 @@ def component_leaders(edges: DataFrame, all_vertices: DataFrame | None = None) -
                        .withColumn("is_leader", F.col("id") == F.col("leader")))
 
 
+@restores_shuffles
 def join_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     """What `edges` (src, dst) add to `known`, rows (id, leader) that each connect an id to a larger one or itself.
 
@@ -79,6 +84,7 @@ def join_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ends = endpoint_vertices(edges.select("src", "dst")).withColumn("leader", F.col("id"))
     n = ends.count()
+    fit_shuffles(edges, n)
 
     def with_next(ends: DataFrame) -> DataFrame:
         at = looked_up(ends.select(F.col("leader").alias("id")).distinct(), n)

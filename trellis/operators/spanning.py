@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import vertices as endpoint_vertices
-from trellis.operators.iterate import RoundState, looked_up, materialize
+from trellis.operators.iterate import RoundState, fit_shuffles, looked_up, materialize, restores_shuffles
 from trellis.operators.trees import cheapest_replacements, root_trees
 
 
@@ -97,6 +97,7 @@ def _roots(picks: DataFrame, n: int) -> DataFrame:
     return current.select("component", F.col("ptr").alias("root"), "depth")
 
 
+@restores_shuffles
 def merge_rounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The minimum spanning forest of canonical edges (src, dst, weight), and how it grew: (round, root, depth).
 
@@ -105,13 +106,14 @@ def merge_rounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     spark = edges.sparkSession
     labelled = edges.select(F.col("src").alias("ca"), F.col("dst").alias("cb"), "weight", "src", "dst")
-    n = endpoint_vertices(edges.select("src", "dst")).count()
     state = RoundState(labelled, interval=1)
     chosen: list[DataFrame] = []
     merges = spark.createDataFrame([], "round int, root bigint, depth bigint")
-    while not state.df.isEmpty():
+    while left := state.df.count():
+        fit_shuffles(edges, left)
         picks = _lightest_leaving(state.df).persist(StorageLevel.MEMORY_AND_DISK)
         chosen.append(picks)
+        n = picks.count()  # one for each component that is left
         roots = _roots(picks, n)
         merges = merges.unionByName(roots.groupBy("root").agg(F.max("depth").alias("depth"))
                                     .withColumn("round", F.lit(len(chosen))))

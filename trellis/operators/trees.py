@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.operators.graph import ring_edges, symmetrize
-from trellis.operators.iterate import looked_up, steady_union, stored
+from trellis.operators.iterate import fit_shuffles, looked_up, restores_shuffles, steady_union, stored
 
 
+@restores_shuffles
 def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
     """(id, parent, leader, enter, leave, below) for every vertex but the roots, which are the trees' leaders.
 
@@ -31,6 +32,7 @@ def root_trees(forest: DataFrame, leaders: DataFrame) -> DataFrame:
     # arriving at a vertex from one neighbour, the walk goes on to the next, as in a ring
     turns = ring_edges(both.withColumn("delay", F.lit(0)), ring="dst", pos="src", node="src")
     size = both.count()
+    fit_shuffles(forest, size)
     roots = leaders.filter("id = leader").select(F.col("id").alias("ring_id"))
     first = both.groupBy(F.col("src").alias("ring_id")).agg(F.min("dst").alias("first")).join(roots, "ring_id")
     steps = (turns.join(looked_up(first, size), "ring_id", "left")
@@ -57,6 +59,7 @@ def _is_above(goal: str) -> Column:
     return F.col(goal).between(F.col("enter"), F.col("leave"))
 
 
+@restores_shuffles
 def cheapest_replacements(tree: DataFrame, others: DataFrame) -> DataFrame:
     """(id, edge struct<weight, src, dst>): the least of `others` that joins the subtree of `id` to the rest.
 
@@ -64,6 +67,7 @@ def cheapest_replacements(tree: DataFrame, others: DataFrame) -> DataFrame:
     one tree each. A vertex whose tree edge nothing can replace has no row.
     """
     n = tree.count()
+    fit_shuffles(tree, n + others.count())
     ranges = tree.select(F.col("id").alias("above"), "enter", "leave")
     lifts = []  # the vertex 1, 2, 4, ... edges further up; no roots
     lift = stored(tree.select("id", F.col("parent").alias("above")).join(looked_up(ranges, n), "above"))
