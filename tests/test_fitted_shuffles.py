@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trellis.operators import components, iterate, spanning, trees
+from trellis.operators import components, cores, iterate, paths, spanning, trees
+from trellis.operators.hubs import SplitEdges
 
 USUAL, NAME = "61", "spark.sql.shuffle.partitions"
 
@@ -11,6 +12,8 @@ LOOPS = {
     "components": (components, components.component_leaders),
     "forest": (spanning, spanning.minimum_spanning_forest),
     "rooted trees": (trees, lambda edges: trees.root_trees(edges, components.component_leaders(edges))),
+    "distances": (paths, lambda edges: paths.shortest_distances(edges, 1)),
+    "cores": (cores, cores.core_numbers),
 }
 
 
@@ -33,7 +36,14 @@ def test_rounds_over_few_rows_have_few_partitions(path, monkeypatch, name):
     assert conf.get(NAME) == USUAL
 
 
+def test_setting_is_back_after_a_failure(path):
+    with pytest.raises(paths.NegativeCycleError):
+        paths.shortest_distances(path.unionByName(path.selectExpr("dst AS src", "src AS dst", "-100 AS weight")), 1)
+    assert path.sparkSession.conf.get(NAME) == USUAL
+
+
 def test_partitions_grow_with_the_rows(path, monkeypatch):
     spark = path.sparkSession
+    assert SplitEdges(path).edges.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(iterate, "ROWS_PER_TASK", 100)
     assert iterate.partitions_for(spark, 12_301) == 124

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from trellis.operators.graph import degrees, vertices
 from trellis.operators.hubs import SplitEdges
-from trellis.operators.iterate import RoundState, looked_up, materialize
+from trellis.operators.iterate import RoundState, fit_shuffles, looked_up, materialize, restores_shuffles
 from trellis.operators.paths import reachable
 
 
+@restores_shuffles
 def spread_greatest(edges: DataFrame, start: DataFrame) -> DataFrame:
     """(id, label): the greatest label of `start` (id, label) among a vertex and all that lead to it over `edges`.
 
     Vertices without a label may have null. Only those whose label grew in a round send in the next one.
     """
     split = SplitEdges(edges.select("src", "dst"))
+    fit_shuffles(edges, split.rows)
     state = RoundState(start.select("id", "label", F.col("label").isNotNull().alias("grew")))
     growing = state.df.filter("grew").count()
     while growing:
