@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trellis.operators import components, cores, iterate, paths, spanning, trees
+from trellis.operators import components, cores, iterate, pagerank, paths, spanning, trees
 from trellis.operators.hubs import SplitEdges
 
 USUAL, NAME = "61", "spark.sql.shuffle.partitions"
@@ -13,6 +13,7 @@ LOOPS = {
     "forest": (spanning, spanning.minimum_spanning_forest),
     "rooted trees": (trees, lambda edges: trees.root_trees(edges, components.component_leaders(edges))),
     "distances": (paths, lambda edges: paths.shortest_distances(edges, 1)),
+    "ranks": (pagerank, pagerank.pagerank),
     "cores": (cores, cores.core_numbers),
 }
 
@@ -39,6 +40,8 @@ def test_rounds_over_few_rows_have_few_partitions(path, monkeypatch, name):
 def test_setting_is_back_after_a_failure(path):
     with pytest.raises(paths.NegativeCycleError):
         paths.shortest_distances(path.unionByName(path.selectExpr("dst AS src", "src AS dst", "-100 AS weight")), 1)
+    with pytest.raises(ValueError):
+        pagerank.pagerank(path, restart=path.selectExpr("-src AS id"))
     assert path.sparkSession.conf.get(NAME) == USUAL
 
 
