@@ -62,6 +62,12 @@ def test_repeated_lines_go(spark, folder):
     assert kept.columns == docs.columns
 
 
+def test_lines_are_cut_once(spark, folder):
+    kept = pipeline.drop_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_one_of_each_group_of_near_duplicates_stays(spark, folder):
     rng = random.Random(1)
     long = words(rng, 400)

@@ -113,8 +113,10 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> D
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
+    # else a filter on the result would cut every text a second time, in a second Python worker beside the first
+    once = without.asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"), doc_id.alias("id"))
-    result = rows.join(dropped, "id", "left").withColumn("kept", without("row.text", "dropped"))
+    result = rows.join(dropped, "id", "left").withColumn("kept", once("row.text", "dropped"))
     return result.select(*[F.col(f"kept.{c}" if c == "text" else f"row.`{c}`").alias(c)
                            for c in docs.columns if c == "text" or c.lower() not in added],
                          "kept.n_lines", "kept.n_dropped")
