@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trellis.operators import friends as fr
@@ -64,6 +65,31 @@ def test_users_in_many_lists_and_distant_ids(spark, monkeypatch):
         (*p, c) for p, c in brute.items() if p not in listed)
 
 
+def test_a_list_travels_whole_to_its_owner(spark):
+    edges = fr.friend_edges(spark.createDataFrame([(1, [2, 3, 4, 5]), (2, [3, 4])], "member_id bigint, friend_ids array<bigint>"))
+    sized = edges.join(edges.groupBy("src").agg(F.count("*").alias("deg")), "src")
+    entries = sized.select("*", F.lit(1).cast("bigint").alias("weight"), F.lit(False).alias("mark"))
+    own = fr._meetings(entries, 512, sized).filter(F.col("weight") == fr.LISTED)
+    assert sorted((r.id, len(r.offsets)) for r in own.collect()) == [(1, 4), (2, 2)]
+
+
+def test_best_candidates_of_a_task_are_the_first_of_all(monkeypatch):
+    rng, seen, listed, rows = random.Random(8), Counter(), set(), []
+    for _ in range(300):
+        user, middle, own = rng.randrange(20), rng.choice([-(1 << 40), 0, 1 << 40]), rng.random() < 0.1
+        offsets = rng.sample(range(-15, 15), 5)
+        rows.append({"id": user, "middle": middle, "offsets": offsets, "own": own})
+        pairs = [(user, middle + x) for x in offsets if middle + x != user]
+        listed.update(pairs) if own else seen.update(pairs)
+    schema = pa.schema([("id", pa.int64()), ("middle", pa.int64()), ("offsets", pa.list_(pa.int32())), ("own", pa.bool_())])
+    batches = pa.Table.from_pylist(rows, schema).to_batches(max_chunksize=70)
+    ranked = sorted((user, -n, other) for (user, other), n in seen.items() if (user, other) not in listed)
+    monkeypatch.setattr(fr, "PAIRS_AT_ONCE", 50)
+    for k in (None, 3):
+        found = [(r["id"], -r["mutual"], r["candidate"]) for b in fr._count_pairs(iter(batches), k) for r in b.to_pylist()]
+        assert sorted(found) == [r for i, r in enumerate(ranked) if k is None or i < k or ranked[i - k][0] != r[0]]
+
+
 def test_dirty_adjacency_lines(spark):
     # made-up dirty lines: blanks, tabs, a letter in an id, an empty item, a value beyond 64 bits
     lines = ["  9  1,2 ", "\t", "", "3 x4", "5 1,,2", "6 99999999999999999999", "7 7,7", "-2"]
