@@ -73,6 +73,13 @@ def test_a_list_travels_whole_to_its_owner(spark):
     assert sorted((r.id, len(r.offsets)) for r in own.collect()) == [(1, 4), (2, 2)]
 
 
+def test_only_long_lists_are_joined_to_their_entries(spark):
+    edges = fr.friend_edges(spark.createDataFrame([(1, [2, 3, 4, 5]), (2, [3, 4])], "member_id bigint, friend_ids array<bigint>"))
+    for block_size, joined in ((4, False), (3, True)):
+        plan = fr.friend_candidates(edges, block_size)._jdf.queryExecution().executedPlan().toString()
+        assert any("Exchange" in line and "block#" in line for line in plan.splitlines()) == joined
+
+
 def test_best_candidates_of_a_task_are_the_first_of_all(monkeypatch):
     rng, seen, listed, rows = random.Random(8), Counter(), set(), []
     for _ in range(300):
